@@ -189,3 +189,61 @@ def bootstrap_display_sample(spark: SparkSession, root: str, seed: int = 42,
     """Seeded draws of training displays with replacement, one fifth of their number."""
     clicks = read_table(spark, root, "clicks_train", ["display_id"])
     return splits.bootstrap_groups(clicks, "display_id", fraction, seed)
+
+
+def approx_document_visitors(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct visitors per document (HyperLogLog++, relative error ``rsd``).
+
+    Each document keeps a fixed-size sketch in the aggregation buffer and sketches
+    merge across partitions, so neither a hot document nor the number of users
+    changes the memory of a task.
+    """
+    views = read_table(spark, root, "page_views", ["uuid", "document_id"])
+    return views.groupBy("document_id").agg(
+        F.approx_count_distinct("uuid", rsd).cast("bigint").alias("visitors"))
+
+
+def approx_split_overlap(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Train/test overlap of ads and users from distinct-count sketches of each set and their union.
+
+    Regions follow by inclusion-exclusion: train only = |union| - |test|,
+    test only = |union| - |train|, both = |train| + |test| - |union| (floored at 0).
+    """
+    train = read_table(spark, root, "clicks_train", ["display_id", "ad_id"])
+    test = read_table(spark, root, "clicks_test", ["display_id", "ad_id"])
+    displays = read_table(spark, root, "display_events", ["display_id", "uuid"])
+    tagged = (train.select("display_id", "ad_id", F.lit(1).alias("_in_train"))
+              .unionByName(test.select("display_id", "ad_id", F.lit(0).alias("_in_train"))))
+    with_user = tagged.join(displays, "display_id", "left")
+
+    def region_rows(entity, value):
+        v = F.col(value)
+        est = with_user.agg(
+            F.approx_count_distinct(F.when(F.col("_in_train") == 1, v), rsd).alias("a"),
+            F.approx_count_distinct(F.when(F.col("_in_train") == 0, v), rsd).alias("b"),
+            F.approx_count_distinct(v, rsd).alias("u"))
+        return est.select(F.lit(entity).alias("entity"), F.inline(F.array(
+            F.struct(F.lit("train").alias("region"),
+                     F.greatest(F.col("u") - F.col("b"), F.lit(0)).alias("count")),
+            F.struct(F.lit("test").alias("region"),
+                     F.greatest(F.col("u") - F.col("a"), F.lit(0)).alias("count")),
+            F.struct(F.lit("train&test").alias("region"),
+                     F.greatest(F.col("a") + F.col("b") - F.col("u"), F.lit(0)).alias("count")))))
+
+    out = region_rows("ads", "ad_id").unionByName(region_rows("users", "uuid"))
+    return out.select("entity", "region", F.col("count").cast("bigint"))
+
+
+def approx_top_documents(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most viewed documents with their view counts and rank.
+
+    Counts are partial-aggregated per partition before the shuffle, and the
+    top-k is a per-partition heap merged on one reducer (``TakeOrderedAndProject``),
+    so only k rows per partition ever move. The counts are exact, which is within
+    any allowed error.
+    """
+    views = read_table(spark, root, "page_views", ["document_id"])
+    counts = views.groupBy("document_id").agg(F.count(F.lit(1)).cast("bigint").alias("views"))
+    top = counts.orderBy(F.desc("views"), F.asc("document_id")).limit(k)
+    return ranking.rank_candidates(top.withColumn("_all", F.lit(1)), group="_all", score="views",
+                                   tiebreak="document_id").select("document_id", "views", "rank")
