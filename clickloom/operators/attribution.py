@@ -174,9 +174,22 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
     seg = (events.withColumn("_start", boundary)
            .withColumn("_seg", F.sum("_start").over(
                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    matched = (seg.groupBy(*keys, "_seg")
-               .applyInPandas(_run_with_keys(_match_segment(window_ms, mode), keys),
-                              f"uuid string, document_id bigint, _seg bigint, {_MATCH_SCHEMA}"))
+    # A segment with one impression needs no matcher: every view in it lies in that
+    # impression's window, so the earliest one is taken (or none, which in cursor
+    # mode blocks later segments). Only segments with several impressions reach
+    # Python; the window below and the grouping reuse the partitioning by key.
+    per_seg = Window.partitionBy(*keys, "_seg")
+    seg = (seg.withColumn("_nimp", F.sum((F.col("_kind") == 0).cast("int")).over(per_seg))
+           .withColumn("_first_view", F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(per_seg)))
+    single = (seg.where((F.col("_nimp") == 1) & (F.col("_kind") == 0))
+              .select(*keys, F.col("_seg").cast("bigint"), "display_id", "ad_id",
+                      F.col("_first_view").alias("view_ts"),
+                      F.col("_first_view").isNull().alias("failed")))
+    multi = (seg.where(F.col("_nimp") > 1).drop("_nimp", "_first_view")
+             .groupBy(*keys, "_seg")
+             .applyInPandas(_run_with_keys(_match_segment(window_ms, mode), keys),
+                            f"uuid string, document_id bigint, _seg bigint, {_MATCH_SCHEMA}"))
+    matched = single.unionByName(multi)
     if mode == "cursor":
         first_fail = (matched.where("failed").groupBy(*keys)
                       .agg(F.min("_seg").alias("_fail")))
