@@ -71,13 +71,15 @@ def _latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def stream_hourly_display_counts(spark: SparkSession, root: str, work: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 lateness: str = "2 days") -> DataFrame:
-    """Displays per UTC hour, updated as display files arrive; late rows still count."""
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Displays per UTC hour, updated as display files arrive; late rows still count.
+
+    The state is one count per hour, so it stays small however long the stream
+    runs, and no row is ever too late to count: there is no watermark to drop it.
+    """
     work = work or scratch_path(spark, "stream_hourly_display_counts")
     src = _source(spark, root, "display_events", max_files_per_trigger)
     counts = (src.withColumn("ts", offset_to_timestamp("timestamp"))
-              .withWatermark("ts", lateness)
               .groupBy(hour_start("ts").alias("hour"))
               .agg(F.count("display_id").cast("bigint").alias("displays")))
     q = (counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(work))
