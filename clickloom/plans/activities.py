@@ -163,3 +163,24 @@ def activity_outcome_model(spark: SparkSession, root: str, output: str | None =
     result = read_csv(spark, out, OUTCOME_SCHEMA)
     vectors.unpersist()
     return result
+
+
+def activity_outcome_holdout_auc(spark: SparkSession, root: str, modulus: int = 5) -> DataFrame:
+    """AUC of the outcome model on labelled activities of held-out people.
+
+    People whose number (in ``ppl_N``) is divisible by ``modulus`` are left out of
+    training; the model is scored on their labelled activities. Features are
+    fitted on all rows, as in the submission job.
+    """
+    vectors = activity_outcome_vectors(spark, root).persist()
+    num = F.regexp_extract("people_id", r"(\d+)$", 1).cast("long")
+    held = F.pmod(num, F.lit(modulus)) == 0
+    labelled = vectors.where(F.col("outcome").isNotNull())
+    model = fit_outcome_model(labelled.where(~held))
+    scored = model.transform(labelled.where(held)).select(
+        vector_to_array("probability")[1].alias("score"), F.col("outcome").alias("y"))
+    out = metrics.auc(scored, "score", "y").withColumn(
+        "rows", F.lit(scored.count()).cast("bigint"))
+    result = spark.createDataFrame([tuple(out.first())], "auc double, rows bigint")
+    vectors.unpersist()
+    return result

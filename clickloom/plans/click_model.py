@@ -205,3 +205,27 @@ def hashed_ftrl_click_model(spark: SparkSession, root: str, output: str | None =
     out = output or f"{work}/submission"
     write_csv(probs.select(*KEYS, F.col("p").alias("clicked")), out)
     return read_csv(spark, out, PREDICTION_SCHEMA)
+
+
+def click_model_holdout_report(spark: SparkSession, root: str, rounds: int = 10,
+                               modulus: int = 10, work: str | None = None) -> DataFrame:
+    """Held-out quality of the FTRL click model against simple baselines.
+
+    Trained without displays whose id is divisible by ``modulus``; on those
+    displays reports the model's mean log loss and reciprocal rank of clicked ads
+    next to the constant training click rate's log loss and ranking by ad id.
+    """
+    work = work or scratch_path(spark, "click_model_holdout")
+    feats, state = train_click_model(spark, root, work, rounds, holdout_modulus=modulus)
+    clicks = _train(spark, root)
+    held = clicks.where(_held(modulus))
+    rate = clicks.where(~_held(modulus)).agg(F.avg((F.col("clicked") == 1).cast("double"))).first()[0]
+    model = _heldout_metrics(feats, ftrl.weights(state, PARAMS), held).first()
+    base_ll = held.agg(F.avg(bounded_logloss(F.lit(rate), F.col("clicked").cast("double")))).first()[0]
+    pairs = (held.groupBy(*KEYS).agg(F.max((F.col("clicked") == 1).cast("int")).alias("clicked"))
+             .withColumn("_neg_id", -F.col("ad_id").cast("double")))
+    base_mrr = metrics.mean_reciprocal_rank(
+        ranking.rank_candidates(pairs, score="_neg_id")).first()["mrr"]
+    return spark.createDataFrame([(model["logloss"], base_ll, model["mrr"], base_mrr)],
+                                 "logloss double, constant_logloss double, mrr double, "
+                                 "ad_id_order_mrr double")

@@ -141,3 +141,20 @@ def search_csv_roundtrip(spark: SparkSession, root: str, output: str | None = No
     out = output or scratch_path(spark, "search_csv_roundtrip")
     write_csv(_queries(spark, root), out, encoding="ISO-8859-1")
     return read_csv(spark, out, SCHEMAS["search_queries"], encoding="ISO-8859-1")
+
+
+def search_relevance_holdout_rmse(spark: SparkSession, root: str, modulus: int = 5,
+                                  num_trees: int = 675) -> DataFrame:
+    """RMSE of the forest on labelled pairs with id % modulus == 0, next to the training-mean RMSE."""
+    feats = search_relevance_features(spark, root).where(F.col("relevance").isNotNull()).persist()
+    held = F.pmod(F.col("id"), F.lit(modulus)) == 0
+    train = feats.where(~held)
+    asm, model = fit_relevance_forest(train, num_trees=num_trees)
+    mean = train.agg(F.avg("relevance")).first()[0]
+    pred = model.transform(asm.transform(feats.where(held))).select(
+        F.greatest(F.least("prediction", F.lit(3.0)), F.lit(1.0)).alias("p"), "relevance")
+    out = pred.agg(F.sqrt(F.avg((F.col("p") - F.col("relevance")) ** 2)).alias("rmse"),
+                   F.sqrt(F.avg((F.lit(mean) - F.col("relevance")) ** 2)).alias("mean_rmse"),
+                   F.count(F.lit(1)).cast("bigint").alias("rows")).first()
+    feats.unpersist()
+    return spark.createDataFrame([tuple(out)], "rmse double, mean_rmse double, rows bigint")
