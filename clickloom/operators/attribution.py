@@ -46,11 +46,14 @@ def impressions(candidates: DataFrame, ads: DataFrame, displays: DataFrame,
 
 
 def flag_visited(imps: DataFrame, views: DataFrame, out: str = "visited") -> DataFrame:
-    """Flag rows whose (uuid, document_id) appears in ``views`` at any time; never duplicates rows."""
+    """Flag rows whose (uuid, document_id) appears in ``views`` at any time; never duplicates rows.
+
+    Views are reduced to distinct pairs (partial aggregation first, so a crawler's
+    repeated views cost one row per partition) and left-joined on the same keys,
+    which reuses the distinct's partitioning. ``imps`` is referenced once.
+    """
     keys = list(KEY)
-    wanted = imps.select(*keys).where(F.col("uuid").isNotNull() & F.col("document_id").isNotNull())
-    seen = (views.select(*keys).distinct().join(wanted.distinct(), keys, "left_semi")
-            .withColumn("_seen", F.lit(True)))
+    seen = views.select(*keys).distinct().withColumn("_seen", F.lit(True))
     return (imps.join(seen, keys, "left")
             .withColumn(out, F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen"))
 

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from clickloom.functions.columns import bounded_logloss, hash_index
 from clickloom.operators import ftrl, metrics, ranking
-from clickloom.operators.impressions import cross_indices, hash_tokens, impression_tokens as tokens_of
+from clickloom.operators.impressions import cross_indices, impression_indices
+from clickloom.operators.impressions import impression_tokens as tokens_of
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import read_csv, write_csv
 from clickloom.sources.tables import read_table
@@ -26,22 +27,25 @@ def _train(spark, root):
     return read_table(spark, root, "clicks_train", ["display_id", "ad_id", "clicked"])
 
 
-def impression_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Sorted feature tokens of every distinct training and test impression."""
+def _inputs(spark, root):
     imps = (_train(spark, root).select(*KEYS)
             .unionByName(read_table(spark, root, "clicks_test", KEYS)))
-    return tokens_of(imps,
-                     read_table(spark, root, "promoted_content"),
-                     read_table(spark, root, "display_events"),
-                     read_table(spark, root, "documents_meta"),
-                     read_table(spark, root, "documents_topics"),
-                     read_table(spark, root, "documents_categories"),
-                     read_table(spark, root, "page_views", ["uuid", "document_id"]))
+    return (imps, read_table(spark, root, "promoted_content"),
+            read_table(spark, root, "display_events"),
+            read_table(spark, root, "documents_meta"),
+            read_table(spark, root, "documents_topics"),
+            read_table(spark, root, "documents_categories"),
+            read_table(spark, root, "page_views", ["uuid", "document_id"]))
+
+
+def impression_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted feature tokens of every distinct training and test impression."""
+    return tokens_of(*_inputs(spark, root))
 
 
 def hashed_impression_features(spark: SparkSession, root: str) -> DataFrame:
     """Index bag of every impression: bias 0 plus each token's MD5 index modulo 2^20, sorted."""
-    return impression_tokens(spark, root).select(*KEYS, hash_tokens(F.col("tokens")).alias("indices"))
+    return impression_indices(*_inputs(spark, root))
 
 
 def crossed_impression_features(spark: SparkSession, root: str) -> DataFrame:
