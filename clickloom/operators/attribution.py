@@ -59,7 +59,7 @@ def flag_visited(imps: DataFrame, views: DataFrame, out: str = "visited") -> Dat
 
 
 def visits_in_window(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS,
-                     view_ts: str = "timestamp") -> DataFrame:
+                     view_ts: str = "timestamp", carry: tuple[str, ...] = ()) -> DataFrame:
     """Interval join: every (impression, view) of the same key with shown < ts < shown + window.
 
     Both bounds are strict. Repeated views give repeated rows. The hour bucket of
@@ -70,7 +70,7 @@ def visits_in_window(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
     i = (imps.select("display_id", "ad_id", *keys, "shown")
          .withColumn("_b", F.explode(F.array(
              F.floor(F.col("shown") / window_ms), F.floor(F.col("shown") / window_ms) + 1))))
-    v = (views.select(*keys, F.col(view_ts).alias("view_ts"))
+    v = (views.select(*keys, F.col(view_ts).alias("view_ts"), *carry)
          .withColumn("_b", F.floor(F.col("view_ts") / window_ms)))
     return (i.join(v, [*keys, "_b"])
             .where((F.col("view_ts") > F.col("shown"))
@@ -157,19 +157,23 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
           .groupBy(*keys, "view_ts").agg(F.count(F.lit(1)).alias("_n")))
     # Only views inside some impression's window can ever be taken or skipped
     # with effect, so the rest of the table drops out here.
-    pairs = visits_in_window(imps, vm.withColumnRenamed("view_ts", "timestamp"), window_ms)
-    cand_views = pairs.select(*keys, "view_ts").distinct().join(vm, [*keys, "view_ts"])
+    pairs = visits_in_window(imps, vm.withColumnRenamed("view_ts", "timestamp"), window_ms,
+                             carry=("_n",))
+    imp_side = F.struct(F.lit(0).alias("_kind"), F.col("shown").alias("_t"), "display_id",
+                        "ad_id", F.lit(1).cast("bigint").alias("_n"))
+    view_side = F.struct(F.lit(1).alias("_kind"), F.col("view_ts").alias("_t"),
+                         F.lit(None).cast("bigint").alias("display_id"),
+                         F.lit(None).cast("bigint").alias("ad_id"), F.col("_n").cast("bigint").alias("_n"))
     if mode == "expire":
-        cand_imps = pairs.select("display_id", "ad_id", *keys, "shown").distinct()
+        # Both sides of every pair in one pass over the join result, then de-duplicated.
+        events = (pairs.select(*keys, F.explode(F.array(imp_side, view_side)).alias("_e"))
+                  .select(*keys, "_e.*").distinct())
     else:
+        cand_views = pairs.select(*keys, "view_ts", "_n").distinct()
         cand_imps = imps.join(cand_views.select(*keys).distinct(), keys, "left_semi")
-    events = (cand_imps.select(*keys, F.lit(0).alias("_kind"), F.col("shown").alias("_t"),
-                               "display_id", "ad_id", F.lit(1).cast("bigint").alias("_n"))
-              .unionByName(cand_views.select(*keys, F.lit(1).alias("_kind"),
-                                             F.col("view_ts").alias("_t"),
-                                             F.lit(None).cast("bigint").alias("display_id"),
-                                             F.lit(None).cast("bigint").alias("ad_id"),
-                                             F.col("_n").cast("bigint"))))
+        events = (cand_imps.select(*keys, imp_side.alias("_e"))
+                  .unionByName(cand_views.select(*keys, view_side.alias("_e")))
+                  .select(*keys, "_e.*"))
     w = Window.partitionBy(*keys).orderBy("_t", "_kind", "display_id", "ad_id")
     prev_end = F.max(F.when(F.col("_kind") == 0, F.col("_t") + window_ms)).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
