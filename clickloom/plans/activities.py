@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from clickloom.functions.columns import calendar_parts, decode_category
 from clickloom.operators import features, metrics, relational, splits
-from clickloom.session import scratch_path
+from clickloom.session import scratch_path, work_root
 from clickloom.sources.csvio import read_csv, write_csv
 from clickloom.sources.tables import read_table
 
@@ -122,6 +122,10 @@ def activity_feature_table(spark: SparkSession, root: str) -> tuple[DataFrame, l
 def activity_outcome_vectors(spark: SparkSession, root: str) -> DataFrame:
     """activity_id, people_id, outcome and the assembled feature vector."""
     table, categorical, numeric = activity_feature_table(spark, root)
+    # Several branches read the feature table (levels, long form, numeric block,
+    # labels); one reliable checkpoint in the shared work folder computes it once.
+    work_root(spark)
+    table = table.checkpoint()
     vec = features.one_hot_vectors(table.select("activity_id", *categorical, *numeric),
                                    "activity_id", [*categorical], numeric)
     return table.select("activity_id", "people_id", "outcome").join(vec, "activity_id")
@@ -136,7 +140,7 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("activity_id", T.StringType()),
                                T.StructField("outcome", T.DoubleType())])
 
 
-def fit_outcome_model(train: DataFrame, max_iter: int = 300, reg: float = 1e-3):
+def fit_outcome_model(train: DataFrame, max_iter: int = 100, reg: float = 1e-3):
     """Logistic regression on the assembled vectors (a linear model, as a gblinear booster is)."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg, elasticNetParam=0.0, standardization=True)
@@ -147,18 +151,21 @@ def activity_outcome_model(spark: SparkSession, root: str, output: str | None =
                            report: dict | None = None) -> DataFrame:
     """Probability of outcome 1 for every distinct test activity; writes activity_id,outcome CSV.
 
-    The training AUC is computed on the Spark side and stored in ``report``.
+    The exact training AUC (rank sums, computed in Spark) is written to
+    ``<output>_report`` and also stored in ``report`` when one is given.
     """
     vectors = activity_outcome_vectors(spark, root).persist()
     train = vectors.where(F.col("outcome").isNotNull())
     model = fit_outcome_model(train)
     prob = vector_to_array("probability")[1]
+    scored = model.transform(train).select(prob.alias("score"), F.col("outcome").alias("y"))
+    out = output or scratch_path(spark, "activity_outcome_model")
+    metrics.auc(scored, "score", "y").withColumnRenamed("auc", "training_auc").write.mode(
+        "overwrite").parquet(f"{out}_report")
     if report is not None:
-        scored = model.transform(train).select(prob.alias("score"), F.col("outcome").alias("y"))
-        report["training_auc"] = metrics.auc(scored, "score", "y").first()["auc"]
+        report["training_auc"] = spark.read.parquet(f"{out}_report").first()["training_auc"]
     preds = (model.transform(vectors.where(F.col("outcome").isNull()))
              .select("activity_id", prob.alias("outcome")))
-    out = output or scratch_path(spark, "activity_outcome_model")
     write_csv(preds, out)
     result = read_csv(spark, out, OUTCOME_SCHEMA)
     vectors.unpersist()

@@ -136,8 +136,9 @@ def impression_training_table(spark: SparkSession, root: str, output: str | None
     """Training impressions joined to display, advertiser and the display page's main category.
 
     Displays with the raw missing platform marker are dropped first. Row counts
-    before and after each join are stored in ``report`` (if given) and the table
-    is written as CSV with a header.
+    before and after each join are written to ``<output>_report`` (one job, four
+    counts) and also stored in ``report`` when one is given; the table is written
+    as CSV with a header.
     """
     clicks = read_table(spark, root, "clicks_train", ["display_id", "ad_id", "clicked"])
     displays = (read_table(spark, root, "display_events",
@@ -153,10 +154,17 @@ def impression_training_table(spark: SparkSession, root: str, output: str | None
     table = step3.select("display_id", "ad_id", (F.col("clicked") == 1).alias("clicked"),
                          "document_id", "platform", "geo_location", "advertiser_id",
                          "category_id", country_prefix("geo_location").alias("country"))
-    if report is not None:
-        report.update({"clicks": clicks.count(), "with_display": step1.count(),
-                       "with_ad": step2.count(), "with_category": step3.count()})
     out = output or scratch_path(spark, "impression_training_table")
+    counts = [(name, df) for name, df in (("clicks", clicks), ("with_display", step1),
+                                          ("with_ad", step2), ("with_category", step3))]
+    rows = None
+    for name, df in counts:
+        part = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(name).alias("step"), "rows")
+        rows = part if rows is None else rows.unionByName(part)
+    rows.write.mode("overwrite").parquet(f"{out}_report")
+    if report is not None:
+        report.update({r.step: r.rows for r in spark.read.parquet(f"{out}_report").collect()})
     write_csv(table, out)
     return table
 
