@@ -44,14 +44,15 @@ def ranked_list(df: DataFrame, group: str = "display_id", item: str = "ad_id",
     """One delimited, best-first string of items per group.
 
     Built as one aggregate (``collect_list`` of ``(null flag, -score, tiebreak,
-    item)`` structs, sorted inside the row), so the only shuffle is by group.
+    item)`` structs, de-duplicated and sorted inside the row), so the only
+    shuffle is by group and repeated input rows need no separate ``distinct``.
     Null scores sort last; ties go by ``tiebreak`` (default: the item) ascending.
     """
     tb = tiebreak or item
     key = F.struct(F.col(score).isNull().alias("n"), (-F.col(score)).alias("s"),
                    F.col(tb).alias("t"), F.col(item).alias("i"))
     return (df.groupBy(group)
-            .agg(F.array_sort(F.collect_list(key)).alias("_l"))
+            .agg(F.array_sort(F.array_distinct(F.collect_list(key))).alias("_l"))
             .select(group, F.array_join(F.transform("_l", lambda x: x["i"].cast("string")),
                                         sep).alias(out or item)))
 

@@ -99,3 +99,17 @@ def overlap(sets: Mapping[str, DataFrame], key: str, entity: str) -> DataFrame:
     return (all_regions.join(counts, "_mask", "left")
             .select(F.lit(entity).alias("entity"), "region",
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+
+
+def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
+           how: str = "left") -> DataFrame:
+    """Join a fact table to dimension tables in the order given, each on its own key(s).
+
+    ``how='left'`` keeps every fact row (missing dimension values stay null);
+    ``how='inner'`` drops facts without a match. The join strategy is left to
+    AQE, which broadcasts a dimension only when its measured size allows.
+    """
+    out = fact
+    for dim, keys in dims:
+        out = out.join(dim, [keys] if isinstance(keys, str) else list(keys), how)
+    return out

@@ -81,3 +81,11 @@ def attach_score(candidates: DataFrame, scores: DataFrame, keys: str | Sequence[
     joined = candidates.join(s, k, "left")
     val = F.col("_s") if default is None else F.coalesce(F.col("_s"), F.lit(float(default)))
     return joined.withColumn(out, val.cast("double")).drop("_s")
+
+
+def volume_by_period(df: DataFrame, ts: str, unit: str = "hour", count_col: str | None = None,
+                     out: str = "count") -> DataFrame:
+    """Rows (or non-null ``count_col`` values) per truncated period; empty periods are absent."""
+    counted = F.count(count_col) if count_col else F.count(F.lit(1))
+    return (df.groupBy(F.date_trunc(unit, F.col(ts)).alias(unit))
+            .agg(counted.cast("bigint").alias(out)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import (country_prefix, geo_part, hour_start,
                                          offset_to_timestamp)
-from clickloom.operators import ranking, relational, splits
+from clickloom.operators import ranking, relational, splits, stats
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import write_csv
 from clickloom.sources.tables import ALL_TABLES, read_table
@@ -86,8 +86,8 @@ def split_overlap_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_display_counts(spark: SparkSession, root: str) -> DataFrame:
     """Displays per UTC hour of the dataset calendar; empty hours are absent."""
     d = read_table(spark, root, "display_events", ["display_id", "timestamp"])
-    return (d.groupBy(hour_start(offset_to_timestamp("timestamp")).alias("hour"))
-            .agg(F.count("display_id").cast("bigint").alias("displays")))
+    return stats.volume_by_period(d.withColumn("ts", offset_to_timestamp("timestamp")), "ts",
+                                  "hour", count_col="display_id", out="displays")
 
 
 def display_time_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -148,9 +148,9 @@ def impression_training_table(spark: SparkSession, root: str, output: str | None
     ads = read_table(spark, root, "promoted_content", ["ad_id", "advertiser_id"])
     cats = ranking.primary_tag(read_table(spark, root, "documents_categories")).select(
         "document_id", "category_id")
-    step1 = clicks.join(displays, "display_id")
-    step2 = step1.join(ads, "ad_id")
-    step3 = step2.join(cats, "document_id")
+    step1 = relational.enrich(clicks, [(displays, "display_id")], "inner")
+    step2 = relational.enrich(step1, [(ads, "ad_id")], "inner")
+    step3 = relational.enrich(step2, [(cats, "document_id")], "inner")
     table = step3.select("display_id", "ad_id", (F.col("clicked") == 1).alias("clicked"),
                          "document_id", "platform", "geo_location", "advertiser_id",
                          "category_id", country_prefix("geo_location").alias("country"))

@@ -55,8 +55,14 @@ def scored_test_impressions(spark: SparkSession, root: str, reg: float = REG) ->
 
 
 def ctr_ranked_lists(spark: SparkSession, root: str, reg: float = REG) -> DataFrame:
-    """One best-first, space-separated ad list per test display (not written)."""
-    return ranking.ranked_list(scored_test_impressions(spark, root, reg))
+    """One best-first, space-separated ad list per test display (not written).
+
+    Test rows go straight to the score lookup and the per-display aggregate,
+    which drops repeated pairs inside the row: one shuffle of the test table.
+    """
+    ctr = stats.ctr_table(_clicks(spark, root), reg=reg)
+    scored = stats.attach_score(_test(spark, root), ctr, "ad_id", "ctr", out="score", default=0.0)
+    return ranking.ranked_list(scored)
 
 
 def ctr_ranked_submission(spark: SparkSession, root: str, output: str | None = None,
@@ -88,8 +94,8 @@ def rerank_packed_lists(spark: SparkSession, root: str, reg: float = REG) -> Dat
     The packed input is built from the test table: each display's distinct ads in
     descending id order, space-joined.
     """
-    packed = (_test(spark, root).distinct().groupBy("display_id")
-              .agg(F.sort_array(F.collect_list("ad_id"), asc=False).alias("_ads"))
+    packed = (_test(spark, root).groupBy("display_id")
+              .agg(F.sort_array(F.collect_set("ad_id"), asc=False).alias("_ads"))
               .select("display_id", F.array_join("_ads", " ").alias("ad_id")))
     ctr = stats.ctr_table(_clicks(spark, root), reg=reg)
     return ranking.rerank_packed(packed, ctr, score="ctr", default=0.0)
@@ -100,8 +106,8 @@ def unpack_ranked_lists(spark: SparkSession, root: str) -> DataFrame:
 
     The packed input is each test display's ads in ascending id order.
     """
-    packed = (_test(spark, root).distinct().groupBy("display_id")
-              .agg(F.array_join(F.sort_array(F.collect_list("ad_id")), " ").alias("ads")))
+    packed = (_test(spark, root).groupBy("display_id")
+              .agg(F.array_join(F.sort_array(F.collect_set("ad_id")), " ").alias("ads")))
     return unpack_list(packed, "ads", item="ad_id", pos="pos").select("display_id", "ad_id", "pos")
 
 
@@ -112,7 +118,13 @@ def dedupe_click_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_pairs(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("display_id", "ad_id")
+    """Distinct (display, ad) with a clicked flag, partitioned by display.
+
+    Partitioning by display alone also satisfies the (display, ad) aggregate and
+    the later per-display ranking window, so when the score lookup is a
+    broadcast join the rows shuffle once.
+    """
+    return (rows.repartition("display_id").groupBy("display_id", "ad_id")
             .agg(F.max((F.col("clicked") == 1).cast("int")).alias("clicked")))
 
 
