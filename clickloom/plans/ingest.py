@@ -113,11 +113,11 @@ def incremental_ad_stats_upsert(spark: SparkSession, root: str, output: str | No
                                 reg: float = 10.0) -> DataFrame:
     """Merge each day's training clicks into a stored per-ad table, in day order.
 
-    Rows are first reduced to (day, ad) counts in one aggregate; each day's batch
-    is then merged (insert new ads, add to known ones) into a new version of the
-    stored table, and the merged day is logged. A day already in the log is
-    skipped, so reruns and resumes never double-count. Rows whose display is
-    missing form a last batch with no day.
+    Rows are first reduced to (day, ad) counts in one aggregate, stored by day;
+    each day's batch is then merged (insert new ads, add to known ones) into a
+    new version of the stored table, and the merged day is logged. A day already
+    in the log is skipped, so reruns and resumes never double-count. Rows whose
+    display is missing form a last batch with no day.
     """
     out = output or scratch_path(spark, "incremental_ad_stats")
     clicks = read_table(spark, root, "clicks_train", ["display_id", "ad_id", "clicked"])
@@ -125,53 +125,59 @@ def incremental_ad_stats_upsert(spark: SparkSession, root: str, output: str | No
         "display_id", day_of_offset("timestamp").alias("day"))
     (clicks.join(days, "display_id", "left").groupBy("day", "ad_id")
      .agg(F.count(F.lit(1)).alias("shows"), F.count_if(F.col("clicked") == 1).alias("clicks"))
-     .write.mode("overwrite").parquet(f"{out}/daily"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{out}/daily"))
     daily = spark.read.parquet(f"{out}/daily")
     batch_days = [r["day"] for r in daily.select("day").distinct().collect()]
     ordered = sorted(d for d in batch_days if d is not None)
     if None in batch_days:
         ordered.append(None)
+    merged = merged_days(spark, out)
     for day in ordered:
-        merge_day(spark, out, daily, day)
-    state = _current_state(spark, out)
+        merge_day(spark, out, daily, day, merged)
+    state = _current_state(spark, out, merged)
     return state.select("ad_id", F.col("shows").cast("bigint"), F.col("clicks").cast("bigint"),
                         (F.col("clicks") / (F.col("shows") + F.lit(float(reg)))).alias("ctr"),
                         F.col("last_day").cast("int"))
 
 
-def _log(spark, out):
-    try:
-        return spark.read.parquet(f"{out}/log")
-    except Exception:
-        return None
+def merged_days(spark: SparkSession, out: str) -> dict[int, int]:
+    """The merge log: day key (-1 for the no-day batch) -> state version. One row per day."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/log")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return {}
+    return {r["day_key"]: r["version"] for r in spark.read.parquet(f"{out}/log").collect()}
 
 
-def _current_state(spark, out):
-    log = _log(spark, out)
-    if log is None:
+def _current_state(spark, out, merged):
+    if not merged:
         return spark.createDataFrame([], "ad_id bigint, shows bigint, clicks bigint, last_day int")
-    version = log.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{out}/state/v={version}")
+    return spark.read.parquet(f"{out}/state/v={max(merged.values())}")
 
 
-def merge_day(spark: SparkSession, out: str, daily: DataFrame, day) -> bool:
-    """Upsert one day's per-ad counts into the stored table; returns False if already merged."""
+def merge_day(spark: SparkSession, out: str, daily: DataFrame, day,
+              merged: dict[int, int] | None = None) -> bool:
+    """Upsert one day's per-ad counts into the stored table; returns False if already merged.
+
+    ``merged`` is the merge log as read by ``merged_days``; it is updated in place.
+    """
+    merged = merged if merged is not None else merged_days(spark, out)
     key = -1 if day is None else int(day)
-    log = _log(spark, out)
-    if log is not None and log.where(F.col("day_key") == key).limit(1).count() > 0:
+    if key in merged:
         return False
-    version = 0 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
+    version = max(merged.values(), default=-1) + 1
     cond = F.col("day").isNull() if day is None else F.col("day") == int(day)
     batch = (daily.where(cond).groupBy("ad_id")
              .agg(F.sum("shows").alias("b_shows"), F.sum("clicks").alias("b_clicks"))
              .withColumn("b_day", F.lit(None if day is None else int(day)).cast("int")))
-    state = _current_state(spark, out)
-    merged = (state.join(batch, "ad_id", "full").select(
+    state = _current_state(spark, out, merged)
+    new = (state.join(batch, "ad_id", "full").select(
         "ad_id",
         (F.coalesce("shows", F.lit(0)) + F.coalesce("b_shows", F.lit(0))).cast("bigint").alias("shows"),
         (F.coalesce("clicks", F.lit(0)) + F.coalesce("b_clicks", F.lit(0))).cast("bigint").alias("clicks"),
         F.greatest("last_day", "b_day").cast("int").alias("last_day")))
-    merged.write.mode("overwrite").parquet(f"{out}/state/v={version}")
+    new.write.mode("overwrite").parquet(f"{out}/state/v={version}")
     (spark.createDataFrame([(key, version)], "day_key int, version int")
      .write.mode("append").parquet(f"{out}/log"))
+    merged[key] = version
     return True
