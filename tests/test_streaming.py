@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.plans import clicks, visits
+from clickloom.plans import clicks
 from clickloom.plans.audit import hourly_display_counts
 from clickloom.sources.tables import ALL_TABLES
 from clickloom.streaming import jobs
@@ -95,4 +95,3 @@ def test_online_ftrl_restart_equals_uninterrupted(spark, odd):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12)
-    assert visits  # the visit flag feeds the features the updates use
