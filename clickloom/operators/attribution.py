@@ -38,7 +38,9 @@ def impressions(candidates: DataFrame, ads: DataFrame, displays: DataFrame,
     the lookups are left joins and missing values stay null.
     """
     how = "inner" if inner else "left"
-    imps = candidates.select("display_id", "ad_id").distinct()
+    # Partitioned by display, the de-duplication and any later per-display work
+    # (ranked lists, ranking windows) share one shuffle.
+    imps = candidates.select("display_id", "ad_id").repartition("display_id").distinct()
     a = ads.select("ad_id", "document_id")
     d = displays.select("display_id", "uuid", F.col("timestamp").alias("shown"))
     return (imps.join(a, "ad_id", how).join(d, "display_id", how)

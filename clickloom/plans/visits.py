@@ -46,7 +46,8 @@ def _ctr_stats(spark, root, train=None):
     clicks = train if train is not None else read_table(
         spark, root, "clicks_train", ["display_id", "ad_id", "clicked"])
     per_ad = stats.click_stats(clicks)
-    return per_ad, stats.global_ctr(clicks)
+    # The overall rate is summed from the per-ad counts: one scan of the fact table.
+    return per_ad, stats.global_ctr_from_stats(per_ad)
 
 
 def tiered_scores(spark: SparkSession, root: str, reg: float = REG) -> DataFrame:
