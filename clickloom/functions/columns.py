@@ -22,9 +22,24 @@ def offset_to_timestamp(ms, epoch_ms: int = DATASET_EPOCH_MS) -> Column:
 
 
 def hour_start(ts) -> Column:
+    """Start of the hour in the session time zone (use ``utc_hour_of_offset`` for UTC hours)."""
     return F.date_trunc("hour", _c(ts))
 
 
+def utc_hour_of_offset(ms, epoch_ms: int = DATASET_EPOCH_MS) -> Column:
+    """Start of the UTC hour of a dataset offset, from absolute milliseconds.
+
+    Independent of the session time zone, unlike ``date_trunc`` on a timestamp.
+    """
+    abs_ms = _c(ms) + F.lit(epoch_ms)
+    return F.timestamp_millis(F.floor(abs_ms / HOUR_MS) * HOUR_MS)
+
+
+def utc_date_of_offset(ms, epoch_ms: int = DATASET_EPOCH_MS) -> Column:
+    """UTC calendar date of a dataset offset, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor((_c(ms) + F.lit(epoch_ms)) / DAY_MS).cast("int"))
+
+
 def day_of_offset(ms) -> Column:
     """Whole days since the dataset epoch, floored."""
     return F.floor(_c(ms) / F.lit(DAY_MS)).cast("int")

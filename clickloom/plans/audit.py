@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import (country_prefix, geo_part, hour_start,
-                                         offset_to_timestamp)
+from clickloom.functions.columns import (country_prefix, geo_part, offset_to_timestamp,
+                                         utc_date_of_offset, utc_hour_of_offset)
 from clickloom.operators import ranking, relational, splits, stats
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import write_csv
@@ -86,16 +86,16 @@ def split_overlap_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_display_counts(spark: SparkSession, root: str) -> DataFrame:
     """Displays per UTC hour of the dataset calendar; empty hours are absent."""
     d = read_table(spark, root, "display_events", ["display_id", "timestamp"])
-    return stats.volume_by_period(d.withColumn("ts", offset_to_timestamp("timestamp")), "ts",
-                                  "hour", count_col="display_id", out="displays")
+    return (d.groupBy(utc_hour_of_offset("timestamp").alias("hour"))
+            .agg(F.count("display_id").cast("bigint").alias("displays")))
 
 
 def display_time_parts(spark: SparkSession, root: str) -> DataFrame:
     """UTC timestamp, date and hour of each display."""
     d = read_table(spark, root, "display_events", ["display_id", "timestamp"])
-    ts = offset_to_timestamp("timestamp")
-    return d.select("display_id", ts.alias("ts"), F.to_date(ts).alias("date"),
-                    hour_start(ts).alias("hour"))
+    return d.select("display_id", offset_to_timestamp("timestamp").alias("ts"),
+                    utc_date_of_offset("timestamp").alias("date"),
+                    utc_hour_of_offset("timestamp").alias("hour"))
 
 
 def geo_parts(spark: SparkSession, root: str) -> DataFrame:

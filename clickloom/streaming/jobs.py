@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickloom.functions.columns import HOUR_MS, hour_start, offset_to_timestamp
+from clickloom.functions.columns import HOUR_MS, offset_to_timestamp, utc_hour_of_offset
 from clickloom.operators import ftrl
 from clickloom.session import scratch_path
 from clickloom.sources.tables import SCHEMAS, table_path
@@ -79,8 +79,7 @@ def stream_hourly_display_counts(spark: SparkSession, root: str, work: str | Non
     """
     work = work or scratch_path(spark, "stream_hourly_display_counts")
     src = _source(spark, root, "display_events", max_files_per_trigger)
-    counts = (src.withColumn("ts", offset_to_timestamp("timestamp"))
-              .groupBy(hour_start("ts").alias("hour"))
+    counts = (src.groupBy(utc_hour_of_offset("timestamp").alias("hour"))
               .agg(F.count("display_id").cast("bigint").alias("displays")))
     q = (counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(work))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
