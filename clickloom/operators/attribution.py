@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import HOUR_MS
+from clickloom.session import work_root
 
 KEY = ("uuid", "document_id")
 
@@ -176,17 +177,14 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
         events = (cand_imps.select(*keys, imp_side.alias("_e"))
                   .unionByName(cand_views.select(*keys, view_side.alias("_e")))
                   .select(*keys, "_e.*"))
-    w = Window.partitionBy(*keys).orderBy("_t", "_kind", "display_id", "ad_id")
-    prev_end = F.max(F.when(F.col("_kind") == 0, F.col("_t") + window_ms)).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
-    boundary = (prev_end.isNull() | (prev_end <= F.col("_t"))).cast("int")
-    seg = (events.withColumn("_start", boundary)
-           .withColumn("_seg", F.sum("_start").over(
-               w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # The candidate events feed several branches (carry markers, bucket and segment
+    # windows, the per-bucket table); one reliable checkpoint computes them once.
+    work_root(events.sparkSession)
+    seg = _segments(events.checkpoint(), keys, window_ms)
     # A segment with one impression needs no matcher: every view in it lies in that
     # impression's window, so the earliest one is taken (or none, which in cursor
     # mode blocks later segments). Only segments with several impressions reach
-    # Python; the window below and the grouping reuse the partitioning by key.
+    # Python; the window below and the grouping share one partitioning by segment.
     per_seg = Window.partitionBy(*keys, "_seg")
     seg = (seg.withColumn("_nimp", F.sum((F.col("_kind") == 0).cast("int")).over(per_seg))
            .withColumn("_first_view", F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(per_seg)))
@@ -207,6 +205,47 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
     return matched.where(~F.col("failed")).select("display_id", "ad_id", "view_ts")
 
 
+def _segments(events: DataFrame, keys: list[str], window_ms: int) -> DataFrame:
+    """Tag each event with ``_seg``: the start time of its independent segment.
+
+    A new segment starts at an event when every earlier impression of the key has
+    shown + window <= its time. Because an impression's window is ``window_ms``
+    long, only impressions of the same or the previous time bucket (of that width)
+    can still be open, so the running check is a window partitioned by
+    (key, bucket) plus one carried value per bucket: a hot key is spread over its
+    buckets instead of sorting in one task. The start time of the latest segment
+    before a bucket comes from a per-(key, bucket) table, which has one row per
+    bucket with events and so is bounded by the time span.
+    """
+    ev = events.withColumn("_bk", F.floor(F.col("_t") / window_ms)).withColumn(
+        "_end", F.when(F.col("_kind") == 0, F.col("_t") + window_ms))
+    # Each impression also leaves a marker at the start of the next bucket carrying
+    # its window end, so the bucket window sees every impression still open.
+    markers = (ev.where(F.col("_kind") == 0)
+               .select(*keys, F.lit(-1).alias("_kind"), ((F.col("_bk") + 1) * window_ms).alias("_t"),
+                       F.lit(None).cast("bigint").alias("display_id"),
+                       F.lit(None).cast("bigint").alias("ad_id"),
+                       F.lit(None).cast("bigint").alias("_n"), (F.col("_bk") + 1).alias("_bk"),
+                       "_end"))
+    w = (Window.partitionBy(*keys, "_bk").orderBy("_t", "_kind", "display_id", "ad_id"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_end = F.max("_end").over(before)
+    tagged = (ev.unionByName(markers)
+              .withColumn("_start", (F.col("_kind") >= 0)
+                          & (prev_end.isNull() | (prev_end <= F.col("_t"))))
+              .withColumn("_last", F.max(F.when(F.col("_start"), F.col("_t"))).over(upto))
+              .where(F.col("_kind") >= 0))
+    per_bucket = (tagged.groupBy(*keys, "_bk").agg(F.max("_last").alias("_bk_last"))
+                  .withColumn("_prev_last", F.max("_bk_last").over(
+                      Window.partitionBy(*keys).orderBy("_bk")
+                      .rowsBetween(Window.unboundedPreceding, -1)))
+                  .select(*keys, "_bk", "_prev_last"))
+    return (tagged.join(per_bucket, [*keys, "_bk"])
+            .withColumn("_seg", F.coalesce("_last", "_prev_last").cast("bigint"))
+            .drop("_bk", "_end", "_start", "_last", "_prev_last"))
+
+
 def _run_with_keys(fn, keys):
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         res = fn(pdf)
