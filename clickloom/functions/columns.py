@@ -94,8 +94,16 @@ def substring_hits(tokens, text) -> Column:
 
 
 def hash_index(token, slots: int = HASH_SLOTS) -> Column:
-    """Feature index of a token: first 8 hex digits of its MD5, unsigned, modulo ``slots``."""
-    return F.pmod(F.conv(F.substring(F.md5(_c(token)), 1, 8), 16, 10).cast("long"),
+    """Feature index of a token: first 8 hex digits of its MD5, unsigned, modulo ``slots``.
+
+    When ``slots`` is 16^k (k <= 8), that remainder is just the last k of those 8 hex
+    digits, so only k characters are parsed and no modulo is needed.
+    """
+    digest = F.md5(_c(token))
+    for k in range(1, 9):
+        if slots == 16 ** k:
+            return F.conv(F.substring(digest, 9 - k, k), 16, 10).cast("int")
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"),
                   F.lit(slots)).cast("int")
 
 

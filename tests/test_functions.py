@@ -96,3 +96,14 @@ STEMS = {
 @pytest.mark.parametrize("word,expected", sorted(STEMS.items()))
 def test_stem(word, expected):
     assert stem(word) == expected
+
+
+@pytest.mark.parametrize("slots", [1 << 20, 1000, 16])
+def test_hash_index_matches_md5_prefix(spark, slots):
+    import hashlib
+
+    tokens = ["ad_id_42", "uuid_00ab", "geo_location_US>CA>807", "", "é_token"]
+    df = spark.createDataFrame([(t,) for t in tokens], "v string")
+    got = [r[0] for r in df.select(C.hash_index(F.col("v"), slots)).collect()]
+    want = [int(hashlib.md5(t.encode("utf-8")).hexdigest()[:8], 16) % slots for t in tokens]
+    assert got == want
