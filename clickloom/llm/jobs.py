@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import quality
+from clickloom.llm import boilerplate, contamination, near_duplicates, quality
 from clickloom.sources.tables import read_table
 
 
@@ -30,3 +30,22 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", (_fold() == 0).alias("held_out"),
                        quality.quality_score(model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def boilerplate_free_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that many sites share, and how many lines went."""
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "text"])
+    return boilerplate.remove_boilerplate(docs)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item found in a document, whole or in part: one row per document and item."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    leaks = contamination.benchmark_leaks(docs, read_table(spark, root, "benchmark"))
+    return (leaks.select("doc_id", F.explode("leaks").alias("leak"))
+            .select("doc_id", F.col("leak.item").alias("item_id"), "leak.start", "leak.end", "leak.edits"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents", ["doc_id", "text"]))

@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 #: a token longer than this counts as several.
 PIECE = 1 << 20
 
+#: Most texts in a group, so that a text's position in it fits in 16 bits.
+GROUP_ROWS = 1 << 15
+
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -98,6 +101,7 @@ def token_hashes(column: pa.Array, kinds: np.ndarray = WORDS, values: np.ndarray
     row, rows = 0, len(bounds) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        end = min(end, row + GROUP_ROWS)
         part = data[bounds[row]:bounds[end]]
         if len(part) > PIECE:
             hashes = [_hashed(p, np.array([0, len(p)]), kinds, values)[0] for p in _pieces(part, kinds)]
