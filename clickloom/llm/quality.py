@@ -145,7 +145,7 @@ def train_quality(docs: DataFrame, labelled: DataFrame, text: str = "text",
                 [pa.array([v.tobytes() for v in pooled], pa.binary()), batch.column(1)], ["v", "y"])
 
     rows = (labelled.select(F.col(text).alias("t"), F.col(label).cast("double").alias("y"))
-            .where("y is not null").limit(sample).mapInArrow(pool, "v binary, y double").collect())
+            .where("y is not null").mapInArrow(pool, "v binary, y double").limit(sample).collect())
     x = np.array([np.frombuffer(r.v, np.float32) for r in rows], np.float64).reshape(-1, DIMS)
     y = np.array([r.y for r in rows])
     centre, spread = (x.mean(0), x.std(0) + 1e-6) if len(x) else (np.zeros(DIMS), np.ones(DIMS))
