@@ -34,8 +34,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold misses all bands once in 500 times, one at 0.85 once in 7,000.
 BANDS, ROWS = 12, 4
-#: Rounds of comparing bucket members with a leader before the remaining pairs.
-LEADERS = 2
+#: Rounds of comparing bucket members with a leader, another one in each bucket, before the remaining pairs.
+LEADERS = 3
 #: Document frequencies are kept for this many groups of shingles, which bounds the table to 2 MB.
 FREQUENCIES = 1 << 18
 GROUP = 1 << 18
@@ -166,7 +166,7 @@ def _text_components(texts: DataFrame, fetch, similarity: float) -> DataFrame |
                       .withColumn("component", F.coalesce("component", "node")))
         mixed_up = (placed.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                         F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(leader), "node")).alias("lead"))
+                         F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(leader), "bucket", "node")).alias("lead"))
                     .where("low <> high").select("bucket", "lead"))
         if leader < LEADERS:
             both = placed.join(mixed_up, "bucket").select(
