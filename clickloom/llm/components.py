@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickloom.session import ensure_checkpoint_dir
@@ -17,19 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered, only their minimum is, so a node may have any number of links.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .distinct())
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        edges = (small.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-                 .union(least.select("a", "least")).distinct().checkpoint())
-        before, state = state, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        seen = Observation()
+        edges = (large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+                 .union(least.select("a", "least")).distinct()
+                 .observe(seen, F.count(F.lit(1)).alias("count"), F.bit_xor(F.xxhash64("a", "b")).alias("hash"))
+                 .checkpoint())
+        before, state = state, seen.get
         if state == before:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(edges.select("b", "b").distinct()))

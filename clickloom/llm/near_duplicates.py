@@ -9,10 +9,10 @@ says little.
    agree between two texts as often as their weighted Jaccard similarity says. Samples are
    banded; texts that share a band are candidates.
 2. Texts of equal words are one node from the start, however many copies there are.
-3. In each band bucket all texts are compared with one leader, in several rounds with other
-   leaders, until most of a group hangs together. Only pairs whose texts still lie in
-   different components are then compared one by one, so no link is lost and a large group
-   of copies costs a few comparisons per member.
+3. In each band bucket all texts are compared with one leader, another one in each bucket,
+   after which most of a group hangs together. Only pairs whose texts still lie in different
+   components are then compared one by one, so no link is lost and a large group of copies
+   costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SIMILARITY = 0.8
 #: A pair at the threshold misses all bands once in 500 times, one at 0.85 once in 7,000.
 BANDS, ROWS = 12, 4
 #: Rounds of comparing bucket members with a leader, another one in each bucket, before the remaining pairs.
-LEADERS = 3
+LEADERS = 1
 #: Document frequencies are kept for this many groups of shingles, which bounds the table to 2 MB.
 FREQUENCIES = 1 << 18
 GROUP = 1 << 18
