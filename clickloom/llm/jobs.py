@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import boilerplate, contamination, near_duplicates, quality
+from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, near_duplicates, quality, secrets,
+                           url_filter)
 from clickloom.sources.tables import read_table
 
 
@@ -49,3 +52,38 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest document id."""
     return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of every document, and checksums of its token ids and of the bytes they decode to.
+
+    ``vocabulary`` is a file of byte-level BPE ranks, by default the one in ``$TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = byte_pairs.Vocabulary.read(path)
+    docs = byte_pairs.encode(read_table(spark, root, "documents", ["doc_id", "text"]), ranks)
+    return docs.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("tokens", 256).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decode("tokens", ranks), 256).alias("decoded_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints.edit_report(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+#: What is decided by hand about the crawl; all other pages are judged by their URL's looks.
+URL_RULES = (url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"),
+             url_filter.Rule("block", "example.org/en/1"), url_filter.Rule("allow", "com/fr/"),
+             url_filter.Rule("block", "com/de/"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each crawled page, judged by its URL."""
+    pages = url_filter.judge_urls(read_table(spark, root, "pages", ["page_id", "url"]), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every secret candidate in the documents, with the probability that it is one."""
+    return secrets.find_secrets(read_table(spark, root, "documents", ["doc_id", "source", "text"]))
