@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, near_duplicates, quality, secrets,
-                           url_filter)
+from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, language_model, near_duplicates,
+                           quality, secrets, url_filter)
 from clickloom.sources.tables import read_table
 
 
@@ -87,3 +87,12 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every secret candidate in the documents, with the probability that it is one."""
     return secrets.find_secrets(read_table(spark, root, "documents", ["doc_id", "source", "text"]))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model of the documents outside fold 1."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    model = language_model.train_bigrams(docs.where(_fold() != 1))
+    return (docs.select("doc_id", (_fold() == 1).alias("held_out"), language_model.text_scores(model).alias("s"))
+            .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "s.base_score", "s.score"))
