@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, language_model, near_duplicates,
-                           quality, secrets, url_filter)
+                           personal_data, quality, secrets, url_filter)
 from clickloom.sources.tables import read_table
 
 
@@ -96,3 +96,21 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select("doc_id", (_fold() == 1).alias("held_out"), language_model.text_scores(model).alias("s"))
             .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                     "s.base_score", "s.score"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a checksum of the pattern matches, and all spans."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    tagger = personal_data.corpus_tagger(docs)
+    found = docs.select("doc_id", personal_data.personal_data(tagger).alias("found"))
+
+    def printed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts,
+                        F.sha2(printed(F.filter("found", lambda s: s["pattern"])), 256).alias("base_sha256"),
+                        printed(F.col("found")).alias("spans"))
