@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Cuts a text into words that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most words whose tokens are kept in a table.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 19
 _SLOTS = 1 << 13
 _LEFT, _RIGHT = "Ā", "ā"
 _LONG = 2**31 - 1
@@ -101,7 +101,7 @@ def tokens_of(words: Column, ranks: Column) -> Column:
     return F.transform(F.array(ranks), lambda known: F.transform(words, lambda word: word_tokens(word, known)))[0]
 
 
-def _common_words(docs: DataFrame, text: str, ranks: Column, most: int) -> dict[str, np.ndarray]:
+def _common_words(docs: DataFrame, text: str, ranks: Column, most: int) -> dict[str, tuple[int, ...]]:
     """The tokens of up to ``most`` frequent words. Which words are in it affects speed alone."""
 
     def count(batches):
@@ -109,7 +109,7 @@ def _common_words(docs: DataFrame, text: str, ranks: Column, most: int) -> dict[
         for batch in batches:
             for body in batch.column(0).to_pylist():
                 counts.update(regex.findall(PATTERN, body or ""))
-            if len(counts) > 8 * most:
+            if len(counts) > 4 * most:
                 counts = Counter(dict(counts.most_common(most)))
         top = counts.most_common(most)
         for start in range(0, len(top), 10_000):
@@ -120,7 +120,8 @@ def _common_words(docs: DataFrame, text: str, ranks: Column, most: int) -> dict[
     words = (docs.select(text).mapInArrow(count, "word string, n long").where("n > 1")
              .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most))
     tokens = words.repartition("word").select("word", tokens_of(F.array("word"), ranks)[0].alias("ids"))
-    return {row.word: row.ids for row in tokens.toLocalIterator()}
+    table = tokens.toArrow()
+    return dict(zip(table["word"].to_pylist(), map(tuple, table["ids"].to_pylist())))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "tokens",
