@@ -10,9 +10,9 @@ says little.
    banded; texts that share a band are candidates.
 2. Texts of equal words are one node from the start, however many copies there are.
 3. In each band bucket all texts are compared with one leader, another one in each bucket,
-   after which most of a group hangs together. Only pairs whose texts still lie in different
-   components are then compared one by one, so no link is lost and a large group of copies
-   costs a few comparisons per member.
+   after which most groups hang together. Buckets whose texts still lie in different components
+   are compared whole, in blocks, by matrix products; only links are handed on, never pairs.
+   So no link is lost, and a large group of copies costs a few comparisons per member.
 """
 
 from __future__ import annotations
@@ -34,10 +34,14 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold misses all bands once in 500 times, one at 0.85 once in 7,000.
 BANDS, ROWS = 12, 4
-#: Rounds of comparing bucket members with a leader, another one in each bucket, before the remaining pairs.
-LEADERS = 1
+#: Most texts of a bucket that are compared with as many others at once, and shingles per matrix product.
+BLOCK = 512
+COLUMNS = 4096
 #: Document frequencies are kept for this many groups of shingles, which bounds the table to 2 MB.
 FREQUENCIES = 1 << 18
+#: Shingles in a smaller share of the texts all weigh the same, so that a group of copies does not
+#: make its own shingles count for less.
+COMMON = 0.1
 GROUP = 1 << 18
 
 _random = np.random.default_rng(11)
@@ -69,7 +73,8 @@ def shingle_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
             table[:-1] += np.bincount((keys % np.uint64(FREQUENCIES)).astype(np.int64), minlength=FREQUENCIES)
 
     table = summed_table(docs.select(text), FREQUENCIES + 1, add)
-    return (1 + np.log((1 + table[-1]) / (1 + np.minimum(table[:-1], table[-1])))).astype(np.float32)
+    share = np.minimum(table[:-1] / max(table[-1], 1), 1)
+    return (1 - np.log(np.maximum(share, COMMON))).astype(np.float32)
 
 
 def _weighted(column: pa.Array, rarity: np.ndarray):
@@ -119,8 +124,18 @@ def _features(rarity: np.ndarray, text: str) -> Column:
     @F.arrow_udf("struct<node:binary,keys:binary,weights:binary>")
     def features(column: pa.Array) -> pa.Array:
         nodes, all_keys, all_weights = [], [], []
-        for _, tokens, bounds, keys, weights in _weighted(column, rarity):
+        for _, tokens, bounds, keys, counts in _shingle_sets(column):
             nodes += _text_keys(tokens, bounds)
+            weights = rarity[(keys % np.uint64(FREQUENCIES)).astype(np.int64)]
+            # The second, third ... occurrence of a shingle is a shingle of its own with the same
+            # weight, so that what two texts share is the sum over their common keys.
+            which = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            keys, weights = np.repeat(keys, counts), np.repeat(weights, counts)
+            again = which > 0
+            keys[again] = (keys[again] >> np.uint64(48) << np.uint64(48)) | (
+                mixed(keys[again] + which[again].astype(np.uint64) * _FACTORS[0]) >> np.uint64(16))
+            order = np.argsort(keys)
+            keys, weights = keys[order], weights[order]
             cuts = np.searchsorted(keys, np.arange(len(bounds), dtype=np.uint64) << np.uint64(48))
             keys &= np.uint64((1 << 48) - 1)
             for a, b in zip(cuts[:-1], cuts[1:]):
@@ -138,9 +153,9 @@ def _similarity(keys_a: pa.Array, weights_a: pa.Array, keys_b: pa.Array, weights
     out = []
     for ka, wa, kb, wb in zip(keys_a, weights_a, keys_b, weights_b):
         wa, wb = (np.frombuffer(w.as_buffer(), np.float32).astype(np.float64) for w in (wa, wb))
-        _, at_a, at_b = np.intersect1d(np.frombuffer(ka.as_buffer(), np.uint64),
-                                       np.frombuffer(kb.as_buffer(), np.uint64), True, True)
-        shared = np.minimum(wa[at_a], wb[at_b]).sum()
+        _, common, _ = np.intersect1d(np.frombuffer(ka.as_buffer(), np.uint64),
+                                      np.frombuffer(kb.as_buffer(), np.uint64), True, True)
+        shared = wa[common].sum()
         out.append(shared / (wa.sum() + wb.sum() - shared))
     return pa.array(out, pa.float64())
 
@@ -152,41 +167,74 @@ def _linked(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFra
             .where(_similarity("ka", "wa", "kb", "wb") >= similarity).select("a", "b"))
 
 
-def _text_components(texts: DataFrame, fetch, similarity: float) -> DataFrame | None:
-    """(node, component) of all texts that are linked to others; None if there are none."""
+def _block_links(rows: list[dict], similarity: float) -> list[tuple[bytes, bytes]]:
+    """Links between texts of different components: for each text one to every component it reaches."""
+    keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+    weights = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows])
+    owner = np.repeat(np.arange(len(rows)), [len(k) for k in keys])
+    size = np.bincount(owner, weights, len(rows))
+    _, column, many = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    column = np.where(many > 1, np.cumsum(many > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    order = order[np.searchsorted(column[order], 0):]
+    column, owner, weights = column[order], owner[order], np.sqrt(weights[order])
+    shared = np.zeros((len(rows), len(rows)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        matrix = np.zeros((len(rows), COLUMNS), np.float32)
+        matrix[owner[part], column[part] - first] = weights[part]
+        shared += matrix @ matrix.T
+    component = np.unique([r["component"] for r in rows], return_inverse=True)[1]
+    a, b = np.nonzero((shared >= similarity * (size[:, None] + size - shared)) & (component[:, None] != component))
+    one = np.unique(a * len(rows) + component[b], return_index=True)[1]
+    return [(rows[i]["node"], rows[j]["node"]) for i, j in zip(a[one], b[one])]
+
+
+def _compared(similarity: float):
+    def compare(batches):
+        block, rows = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = row["bucket"], row["low"], row["high"]
+                if key != block and rows:
+                    yield from _link_batch(_block_links(rows, similarity))
+                    rows = []
+                block = key
+                rows.append(row)
+        if rows:
+            yield from _link_batch(_block_links(rows, similarity))
+
+    return compare
+
+
+def _link_batch(links: list[tuple[bytes, bytes]]):
+    if links:
+        yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
+
+
+def _text_components(texts: DataFrame, fetch, similarity: float) -> DataFrame:
+    """(node, component) of all texts that are linked to others."""
     members = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("bucket", "node")).alias("lead"))
+              .where("size > 1"))
     members = members.join(shared, "bucket").checkpoint()
     features = fetch(members.select("node").distinct()).checkpoint()
-    tested = links = components = None
-    for leader in range(LEADERS + 1):
-        placed = members.withColumn("component", F.col("node"))
-        if components is not None:
-            placed = (members.join(components, "node", "left")
-                      .withColumn("component", F.coalesce("component", "node")))
-        mixed_up = (placed.groupBy("bucket")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                         F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(leader), "bucket", "node")).alias("lead"))
-                    .where("low <> high").select("bucket", "lead"))
-        if leader < LEADERS:
-            both = placed.join(mixed_up, "bucket").select(
-                "node", "component", F.col("lead.node").alias("other"), F.col("lead.component").alias("apart"))
-        else:
-            rest = placed.join(mixed_up.select("bucket"), "bucket").checkpoint()
-            both = rest.join(rest.select("bucket", F.col("node").alias("other"),
-                                         F.col("component").alias("apart")), "bucket").where("node < other")
-        pairs = (both.where("component <> apart")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        if pairs.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        found = _linked(pairs, features, similarity).checkpoint()
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-    return components
+    pairs = (members.where("node <> lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
+             .distinct())
+    links = _linked(pairs, features, similarity).checkpoint()
+    placed = (members.join(connected_components(links), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    # A bucket of two has been compared already.
+    apart = (placed.where("size > 2").groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least <> most").select("bucket"))
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    blocks = (placed.join(apart, "bucket").withColumn("own", own)
+              .select("bucket", "node", "component", "own", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+              .select("bucket", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    more = (blocks.join(features, "node").repartition("bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high").mapInArrow(_compared(similarity), "a binary, b binary").checkpoint())
+    return connected_components(links.union(more))
 
 
 def _row_key(key: str) -> Column:
@@ -211,10 +259,9 @@ def _classes(docs: DataFrame, text: str, key: str, similarity: float) -> DataFra
 
     components = _text_components(texts, fetch, similarity)
     firsts = texts.select("node", "first")
-    if components is not None:
-        placed = firsts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        least = placed.groupBy("component").agg(F.min("first").alias("least"))
-        firsts = placed.join(least, "component").select("node", F.col("least").alias("first"))
+    placed = firsts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = placed.groupBy("component").agg(F.min("first").alias("least"))
+    firsts = placed.join(least, "component").select("node", F.col("least").alias("first"))
     return sketches.select("row", "node").join(firsts, "node").select("row", "first")
 
 
