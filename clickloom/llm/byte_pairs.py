@@ -47,11 +47,14 @@ class Vocabulary:
         return cls([ranked.get(rank, b"") for rank in range(max(ranked) + 1)])
 
     def ranks(self) -> Column:
-        """The rank map as a literal: slots of small maps, as looking up one large map is slow."""
+        """The rank map as a literal: slots of small maps, as looking up one large map is slow.
+
+        Its keys are pieces as the fold has them, with a sign in front.
+        """
         slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
         for rank, piece in enumerate(self.pieces):
             if piece:
-                key = piece.decode("latin-1")
+                key = _LEFT + piece.decode("latin-1")
                 slots[zlib.crc32(key.encode()) % _SLOTS][key] = rank
         return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
 
@@ -75,8 +78,9 @@ def word_tokens(word: Column, ranks: Column) -> Column:
     def merged(state: Column, _: Column) -> Column:
         def joined(pieces: Column) -> Column:
             count = F.size(pieces) - 2
-            pairs = F.zip_with(F.slice(pieces, 1, count), F.slice(pieces, 2, count), lambda left, right: _rank(
-                ranks, F.concat(F.substring(left, 2, _LONG), F.substring(right, 2, _LONG))))
+            joint = F.zip_with(F.slice(pieces, 1, count), F.slice(pieces, 2, count),
+                               lambda left, right: F.concat(left, F.substring(right, 2, _LONG)))
+            pairs = F.transform(joint, lambda pair: _rank(ranks, pair))
             return _let(F.array_position(pairs, F.array_min(pairs)).cast("int"), lambda at: F.when(
                 at > 0, _let(F.struct(F.get(pieces, at - 1).alias("left"), F.get(pieces, at).alias("right")),
                              lambda best: F.replace(
@@ -87,12 +91,12 @@ def word_tokens(word: Column, ranks: Column) -> Column:
         return F.when(state.startswith(_LEFT), _let(F.split(state, _RIGHT), joined)).otherwise(state)
 
     def folded(data: Column) -> Column:
-        apart = F.regexp_replace(data, "(?s)(.)", f"{_LEFT}$1{_RIGHT}")
+        apart = F.regexp_replace(F.substring(data, 2, _LONG), "(?s)(.)", f"{_LEFT}$1{_RIGHT}")
         state = F.aggregate(F.sequence(F.lit(1), F.length(data)), apart, merged)
-        pieces = F.split(F.rtrim(F.replace(state, F.lit(_LEFT), F.lit("")), F.lit(_RIGHT)), _RIGHT)
-        return F.transform(pieces, lambda piece: _rank(ranks, piece))
+        whole = F.when(state.startswith(_LEFT), state).otherwise(F.concat(F.lit(_LEFT), state))
+        return F.transform(F.split(F.rtrim(whole, F.lit(_RIGHT)), _RIGHT), lambda piece: _rank(ranks, piece))
 
-    return _let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda data: _let(_rank(ranks, data), lambda whole: F.when(
+    return _let(F.concat(F.lit(_LEFT), F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")), lambda data: _let(_rank(ranks, data), lambda whole: F.when(
         whole.isNotNull(), F.array(whole)).otherwise(folded(data))))
 
 
