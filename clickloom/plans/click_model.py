@@ -21,6 +21,9 @@ from clickloom.sources.tables import read_table
 
 PARAMS = ftrl.FtrlParams()
 KEYS = ["display_id", "ad_id"]
+#: Shards of FTRL training. The model depends on this number and not on the size of the data;
+#: raise it where one task's pass over a shard takes too long.
+SHARDS = 4
 
 
 def _train(spark, root):
@@ -153,12 +156,7 @@ def ftrl_sequential_state(spark: SparkSession, root: str, work: str | None = Non
     return ftrl.sequential_state(rows, f"{work}/state", PARAMS, max_chunk_rows)
 
 
-def _auto_shards(rows: DataFrame, rows_per_shard: int) -> int:
-    n = rows.agg(F.sum("_m")).first()[0] or 0
-    return max(1, -(-int(n) // rows_per_shard))
-
-
-def ftrl_sharded_training(spark: SparkSession, root: str, rounds: int = 5, shards: int = 4,
+def ftrl_sharded_training(spark: SparkSession, root: str, rounds: int = 5, shards: int = SHARDS,
                           work: str | None = None) -> DataFrame:
     """FTRL over several passes with displays hashed to shards, state mixed by index each round.
 
@@ -177,21 +175,17 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("display_id", T.LongType()),
 
 
 def train_click_model(spark: SparkSession, root: str, work: str, rounds: int = 10,
-                      shards: int | None = None, rows_per_shard: int = 2_000_000,
-                      holdout_modulus: int | None = None):
+                      shards: int = SHARDS, holdout_modulus: int | None = None):
     """Featurise once, then train by sharded FTRL; returns (features, state).
 
     ``holdout_modulus`` leaves out displays with display_id % modulus == 0.
-    Shards default to one per ``rows_per_shard`` training rows, so small data
-    trains with the exact sequential recurrence.
     """
     feats = persisted_features(spark, root, f"{work}/features")
     clicks = _train(spark, root)
     if holdout_modulus:
         clicks = clicks.where(~_held(holdout_modulus))
     rows = _training_rows(spark, root, feats, clicks)
-    n_shards = shards or _auto_shards(rows, rows_per_shard)
-    state = ftrl.sharded_training(rows, f"{work}/state", rounds, n_shards, PARAMS)
+    state = ftrl.sharded_training(rows, f"{work}/state", rounds, shards, PARAMS)
     return feats, state
 
 

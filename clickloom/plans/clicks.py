@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import metrics, ranking, stats
 from clickloom.session import scratch_path
-from clickloom.sources.csvio import read_csv, unpack_list, write_csv
+from clickloom.sources.csvio import read_csv, unpack_list, write_csv, write_ranked
 from clickloom.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -76,6 +76,47 @@ def ctr_ranked_submission(spark: SparkSession, root: str, output: str | None = N
     return read_csv(spark, out, SUBMISSION_SCHEMA)
 
 
+def campaign_scores(spark: SparkSession, root: str, reg: float = REG) -> DataFrame:
+    """Smoothed CTR of each ad's campaign; an ad without a campaign has its own.
+
+    Clicks are counted per ad first, so only tables the size of the ad catalogue are joined.
+    """
+    ads = read_table(spark, root, "promoted_content", ["ad_id", "campaign_id"])
+    own = stats.ctr_table(_clicks(spark, root), reg=reg)
+    placed = own.join(ads, "ad_id", "full")
+    campaigns = stats.smoothed_ctr(placed.where("campaign_id is not null").groupBy("campaign_id").agg(
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+        F.coalesce(F.sum("shows"), F.lit(0)).alias("shows")), reg, "campaign_ctr")
+    return (placed.join(campaigns.select("campaign_id", "campaign_ctr"), "campaign_id", "left")
+            .select("ad_id", F.coalesce("campaign_ctr", "ctr").alias("ctr")))
+
+
+def ctr_ranked_submission_by_campaign(spark: SparkSession, root: str, output: str | None = None,
+                                      reg: float = REG) -> DataFrame:
+    """Rank each test display's ads by their campaign's smoothed CTR and write ``display_id,ad_id`` CSV."""
+    out = output or scratch_path(spark, "ctr_ranked_submission_by_campaign")
+    scored = stats.attach_score(_test(spark, root), campaign_scores(spark, root, reg), "ad_id", "ctr",
+                                out="score", default=0.0)
+    write_csv(ranking.ranked_list(scored), out)
+    return read_csv(spark, out, SUBMISSION_SCHEMA)
+
+
+def ranked_list_exports(spark: SparkSession, root: str, output: str | None = None,
+                        reg: float = REG) -> DataFrame:
+    """Write the smoothed-CTR lists in three line formats and return every line as it stands in the files."""
+    out = output or scratch_path(spark, "ranked_list_exports")
+    lists = ctr_ranked_lists(spark, root, reg).select("display_id", "ad_id")
+    commas = lists.withColumn("ad_id", F.translate("ad_id", " ", ","))
+    formats = {"headed": (lists, ",", True), "plain": (lists, ",", False), "semicolon": (commas, ";", False)}
+    parts = []
+    for name, (rows, sep, header) in formats.items():
+        path = write_ranked(rows, f"{out}/{name}", "display_id", "ad_id", sep, header)
+        parts.append(spark.read.text(path).where(F.col("value") != "display_id,ad_id").select(
+            F.lit(name).alias("format"), F.regexp_extract("value", "^[0-9-]+", 0).cast("bigint").alias("display_id"),
+            F.col("value").alias("line")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def ranked_candidates(spark: SparkSession, root: str, reg: float = REG) -> DataFrame:
     """Every test candidate with its score and 1-based rank in its display."""
     return (ranking.rank_candidates(scored_test_impressions(spark, root, reg))

@@ -50,8 +50,7 @@ def load_click_tables(spark: SparkSession, root: str, output: str | None = None,
 
     Kept rows go to ``<output>/kept/<table>`` with the declared schema; rejected
     rows go to ``<output>/quarantine/<table>`` with the table name and reason.
-    The quarantine pass filters on ``IS NULL`` predicates that Parquet pushes
-    down to row-group statistics, so clean row groups are skipped.
+    The reason of a row is worked out for rejected rows only.
     """
     out = output or scratch_path(spark, "load_click_tables")
     reports = []
@@ -104,7 +103,8 @@ def dedupe_page_views(spark: SparkSession, root: str, output: str | None = None)
     out = output or scratch_path(spark, "dedupe_page_views")
     views = read_table(spark, root, "page_views")
     distinct = views.dropDuplicates().withColumn("day", day_of_offset("timestamp"))
-    (distinct.repartition("day").write.mode("overwrite")
+    # Large days are split over several tasks, small ones share one.
+    (distinct.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
     return spark.read.parquet(out).select(*views.columns, F.col("day").cast("int"))
 

@@ -78,6 +78,14 @@ def visits_within_hour(spark: SparkSession, root: str, window_ms: int = 3_600_00
             .select("display_id", "ad_id", "view_ts"))
 
 
+def interval_join_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Views of the ad's landing page by the display's user within the hour, per test impression."""
+    keys = ["display_id", "ad_id"]
+    views = visits_within_hour(spark, root).groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
+    return (read_table(spark, root, "clicks_test", keys).distinct().join(views, keys, "left")
+            .select(*keys, F.coalesce("views", F.lit(0)).cast("bigint").alias("views")))
+
+
 def one_to_one_visits(spark: SparkSession, root: str, mode: str = "expire",
                       window_ms: int = 3_600_000, imps: DataFrame | None = None) -> DataFrame:
     imps = imps if imps is not None else test_impressions(spark, root, inner=True)

@@ -2,11 +2,12 @@
 
 Jobs that cut lineage, write intermediate tables or keep streaming checkpoints do so
 under the folder the cluster names in ``spark.checkpoint.dir``. The library only reads
-that setting; it never invents a machine-local folder on its own.
+that setting; only a session on a single machine falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,25 +19,35 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session, falling back to the
-    SparkContext checkpoint folder. Raises if neither is set, because writing
-    to a local temporary folder would break on a multi-node cluster.
+    SparkContext checkpoint folder and then to ``clickloom-work`` in the user's home
+    on the cluster's default file system. A session on one machine gets a temporary
+    folder; a cluster whose default file system is local must name a folder itself.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        root = _default_root(spark)
+        spark.conf.set(CHECKPOINT_CONF, root)
     ensure_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
 
+def _default_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    home = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration()).getHomeDirectory()
+    if home.toUri().getScheme() != "file":
+        return f"{home}/clickloom-work"
+    if context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        return tempfile.mkdtemp(prefix="clickloom-")
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared work folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        root = root or spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
+        root = root or spark.conf.get(CHECKPOINT_CONF, None) or work_root(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from clickloom.functions.columns import HOUR_MS, offset_to_timestamp, utc_hour_of_offset
 from clickloom.operators import ftrl
+from clickloom.operators.impressions import impression_indices
 from clickloom.session import scratch_path
-from clickloom.sources.tables import SCHEMAS, table_path
+from clickloom.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -108,11 +109,12 @@ def stream_ad_click_stats(spark: SparkSession, root: str, work: str | None = Non
 
 def stream_hour_visit_pairs(spark: SparkSession, root: str, work: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            display_lateness: str = "2 days",
-                            view_lateness: str = "3 days") -> DataFrame:
+                            display_lateness: str = "49 hours",
+                            view_lateness: str = "73 hours") -> DataFrame:
     """Stream-stream interval join: views of a display's page by its user within the next hour.
 
-    Both sides carry watermarks, and the time-range condition on the event-time
+    Displays may be two days late and views three; the watermarks allow an hour more, as a
+    row right on a watermark already counts as late. Both sides carry one, and the time-range condition on the event-time
     columns lets Spark drop join state older than the hour plus the lateness.
     The exact strict bounds are applied on the millisecond offsets.
     """
@@ -161,22 +163,23 @@ def online_ftrl_microbatches(spark: SparkSession, root: str, work: str | None =
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Update the FTRL state from streamed training clicks, one fixed-weight step per micro-batch.
 
-    Impression features are built once from the dimension tables and joined to
-    each micro-batch. The state after batch ``b`` is written to
+    Each micro-batch gets its features from the dimension tables when it is processed, so
+    clicks that land while the job runs are learnt from like all others. The state after batch ``b`` is written to
     ``state/batch=b``; a replayed batch finds its state already written and skips.
     Returns the latest state with weights.
     """
-    from clickloom.plans.click_model import persisted_features
-
     work = work or scratch_path(spark, "online_ftrl_microbatches")
-    feats = persisted_features(spark, root, f"{work}/features")
     params = ftrl.FtrlParams()
+    sides = [read_table(spark, root, name) for name in ("promoted_content", "display_events", "documents_meta",
+                                                        "documents_topics", "documents_categories")]
+    views = read_table(spark, root, "page_views", ["uuid", "document_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         path = f"{work}/state/batch={batch_id}"
         if _exists(spark, f"{path}/_SUCCESS"):
             return
         prev = _latest_state(spark, work, before=batch_id)
+        feats = impression_indices(batch.select("display_id", "ad_id"), *sides, views)
         new = ftrl.batch_update(prev, feats, batch.select("display_id", "ad_id", "clicked"), params)
         new.write.mode("overwrite").parquet(path)
 
