@@ -229,7 +229,7 @@ class BigramModel:
     def _find(self, kind: str, shards: np.ndarray, hashes: np.ndarray, *columns: str) -> list[np.ndarray]:
         """The values of hashes in the shards' sorted arrays, 0 for those not there."""
         out = [np.zeros(len(hashes)) for _ in columns]
-        order = np.lexsort((hashes, shards))
+        order = np.argsort(shards.astype(np.uint16 if self.bits <= 16 else np.int64), kind="stable")
         cuts = np.searchsorted(shards[order], np.arange((1 << self.bits) + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
             name = f"{kind}-{shard}"
