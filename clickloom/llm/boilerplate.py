@@ -30,25 +30,29 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source",
-                       min_sites: int = 10, least_kept: float = 0.5) -> DataFrame:
+                       min_sites: int = 10) -> DataFrame:
     """``docs`` without their boilerplate lines, and ``removed_lines``, the number taken from each text.
 
-    Lines are compared without white space at their ends; blank lines always stay. A text
-    that would lose more than ``1 - least_kept`` of its characters stays whole: such texts
-    are mostly copies of each other, and near-duplicate removal decides on those. Documents
-    without a site count as one site. A missing text stays missing. Repeated rows are
-    treated alike. An input column named ``removed_lines`` is replaced.
+    Lines are compared without white space at their ends; blank lines always stay. All texts of
+    equal lines count as one text on one of their sites, so that a text copied to many sites does
+    not pass for boilerplate; texts that differ in any line count each. A text may lose all its
+    lines. Documents without a site count as one site. A missing text stays missing. Repeated
+    rows are treated alike. An input column named ``removed_lines`` is replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
-                       F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"))
+                       F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit(""))).alias("site"))
     # Rows are spread by all their columns, so copies of one text do not meet in one task.
     rows = rows.withColumn("key", F.xxhash64("row"))
     split = F.split("text", "\n")
-    lines = (rows.select("key", "site", F.posexplode(F.transform(
-                 split, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))).alias("place", "line"))
+    hashes = F.transform(split, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    lines = (rows.select("key", "site", hashes.alias("hashes"))
+             .select("key", "site", F.xxhash64("hashes").alias("copy"), F.posexplode("hashes").alias("place", "line"))
              .where("line is not null").checkpoint())
-    found = (lines.join(boilerplate_lines(lines, min_sites), "line")
+    # The site that stands for a text's copies is picked by hash, so that texts mirrored on the
+    # same sites are spread over them.
+    counted = lines.groupBy("line", "copy").agg(F.min_by("site", F.xxhash64("copy", "site")).alias("site"))
+    found = (lines.join(boilerplate_lines(counted, min_sites), "line")
              .groupBy("key").agg(F.array_sort(F.collect_set("place")).alias("cut")))
 
     # What lies between two neighbouring cuts stays.
@@ -57,10 +61,9 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
         F.sequence(F.lit(0), F.size("cut")),
         lambda i: F.slice("lines", F.get("bounds", i) + 2, F.get("bounds", i + 1) - F.get("bounds", i) - 1)))
     cut = (rows.join(found, "key", "left").withColumn("lines", F.when(F.col("cut").isNotNull(), split))
-           .withColumn("bounds", bounds).withColumn("left", F.array_join(kept, "\n")))
-    enough = F.coalesce(F.length("left") >= least_kept * F.length("text"), F.lit(False))
+           .withColumn("bounds", bounds))
     return cut.select(
         F.col("row")
-        .withField(text, F.when(enough, F.col("left")).otherwise(F.col("text")))
-        .withField("removed_lines", F.when(enough, F.size("cut")).otherwise(0).cast("long"))
+        .withField(text, F.when(F.col("cut").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")))
+        .withField("removed_lines", F.when(F.col("cut").isNotNull(), F.size("cut")).otherwise(0).cast("long"))
         .alias("row")).select("row.*")

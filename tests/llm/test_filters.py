@@ -46,7 +46,7 @@ def quality_of(spark, model, text):
     return spark.createDataFrame([(text,)], "text string").select(quality.quality_score(model).alias("s")).first().s
 
 
-def test_boilerplate_goes_from_texts_that_have_more_to_say(spark):
+def test_boilerplate_goes_from_all_texts(spark):
     notice, local = "All rights reserved.", "Only on two sites."
     rows = [(i, f"site{i % 12}", f"{prose(i)}\n  {notice}\n\n{prose(i + 500)}", "x") for i in range(24)]
     rows += [(50 + i, f"site{i}", f"{prose(50 + i)}\n{local}", "x") for i in range(2)]
@@ -60,10 +60,21 @@ def test_boilerplate_goes_from_texts_that_have_more_to_say(spark):
         before = next(x[2] for x in rows if x[0] == r.doc_id)
         if r.doc_id < 24:
             assert r.text == before.replace(f"  {notice}\n", "") and r.removed_lines == 1
+        elif r.doc_id == 60:
+            assert r.text == "" and r.removed_lines == 1
         else:
             assert r.text == before and r.removed_lines == 0
 
 
+def test_boilerplate_goes_from_short_texts_but_copies_are_none(spark):
+    passage, copied = prose(1, 60), f"{prose(2)}\n{prose(3)}"
+    rows = [(i, f"site{i}", f"{passage}\n{prose(10 + i, 5)}") for i in range(12)]
+    rows += [(100 + i, f"site{i}", copied + " " * (i % 2)) for i in range(30)]
+    out = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    got = {r.doc_id: (r.text, r.removed_lines) for r in out.collect()}
+    assert got == {i: (text.removeprefix(f"{passage}\n"), int(i < 100)) for i, _, text in rows}
+
+
 def test_boilerplate_threshold_is_exact(spark):
     lines = spark.createDataFrame([(line, f"s{i}") for line, n in ((1, 9), (2, 10), (3, 11), (4, 400)) for i in range(n)
                                    for _ in range(3)], "line long, site string")
