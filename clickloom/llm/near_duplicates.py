@@ -39,9 +39,6 @@ BLOCK = 512
 COLUMNS = 4096
 #: Document frequencies are kept for this many groups of shingles, which bounds the table to 2 MB.
 FREQUENCIES = 1 << 18
-#: Shingles in a smaller share of the texts all weigh the same, so that a group of copies does not
-#: make its own shingles count for less.
-COMMON = 0.1
 GROUP = 1 << 18
 
 _random = np.random.default_rng(11)
@@ -64,17 +61,38 @@ def _shingle_sets(column: pa.Array):
         yield row, tokens, bounds, *np.unique(keys, return_counts=True)
 
 
+def _text_keys(tokens: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    data = tokens.tobytes()
+    return [hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _text_groups(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The group, out of a fixed number, that each text shares with all texts of the same words."""
+    return (np.frombuffer(b"".join(_text_keys(tokens, bounds)), np.uint64)[::2] % np.uint64(FREQUENCIES)).astype(np.int64)
+
+
 def shingle_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency of each group of shingles, counted over all texts."""
+    """Inverse document frequency of each group of shingles, counted over distinct texts.
+
+    Each text counts by one over the size of its group of texts, so all copies of a text
+    together count once at most and do not make their own shingles weigh less.
+    """
+
+    def add_texts(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, tokens, bounds in token_hashes(batch.column(0), size=GROUP):
+            np.add.at(table, _text_groups(tokens, bounds), 1)
+
+    copies = summed_table(docs.select(text), FREQUENCIES, add_texts).astype(np.float32)
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        table[-1] += len(batch)
-        for *_, keys, _ in _shingle_sets(batch.column(0)):
-            table[:-1] += np.bincount((keys % np.uint64(FREQUENCIES)).astype(np.int64), minlength=FREQUENCIES)
+        for _, tokens, bounds, keys, _ in _shingle_sets(batch.column(0)):
+            part = 1 / copies[_text_groups(tokens, bounds)]
+            table[-1] += part.sum()
+            table[:-1] += np.bincount((keys % np.uint64(FREQUENCIES)).astype(np.int64),
+                                      part[(keys >> np.uint64(48)).astype(np.int64)], FREQUENCIES)
 
     table = summed_table(docs.select(text), FREQUENCIES + 1, add)
-    share = np.minimum(table[:-1] / max(table[-1], 1), 1)
-    return (1 - np.log(np.maximum(share, COMMON))).astype(np.float32)
+    return (1 + np.log((1 + table[-1]) / (1 + np.minimum(table[:-1], table[-1])))).astype(np.float32)
 
 
 def _weighted(column: pa.Array, rarity: np.ndarray):
@@ -82,11 +100,6 @@ def _weighted(column: pa.Array, rarity: np.ndarray):
         yield row, tokens, bounds, keys, counts * rarity[(keys % np.uint64(FREQUENCIES)).astype(np.int64)]
 
 
-def _text_keys(tokens: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    data = tokens.tobytes()
-    return [hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:])]
-
-
 def _samples(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, seed: np.uint64) -> np.ndarray:
     """One consistent weighted sample of each text, as the bits of its rank."""
     draws = mixed((keys & np.uint64((1 << 48) - 1)) ^ seed).view(np.uint16).reshape(-1, 4)

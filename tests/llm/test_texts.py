@@ -49,8 +49,11 @@ def test_classes_hold_all_similar_texts_and_no_others(spark):
     of = {r.doc_id: r.class_id for r in got}
     sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
     groups = {i: i for i in sets}
+    texts = {" ".join((t or "").lower().split()): sets.get(i, set()) for i, t in [*extra, *rows]}
+    found_in = Counter(s for shingles in texts.values() for s in shingles)
+    weight = lambda shingles: sum(1 + math.log((1 + len(texts)) / (1 + found_in[s])) for s in shingles)
     for a, b in itertools.combinations(sets, 2):
-        likeness = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        likeness = weight(sets[a] & sets[b]) / weight(sets[a] | sets[b])
         assert likeness < 0.83 or of[a] == of[b]
         if likeness >= 0.77:
             groups = {k: groups[a] if v == groups[b] else v for k, v in groups.items()}
@@ -63,6 +66,16 @@ def test_classes_hold_all_similar_texts_and_no_others(spark):
     assert near_duplicates.drop_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_shared_passages_weigh_less_but_copies_do_not(spark):
+    passage, copied = words(1, 184), words(2, 120)
+    rows = [(i, passage + words(100 + i, 20)) for i in range(20)]
+    rows += [(i, words(100 + i, 60)) for i in range(20, 400)]
+    rows += [(i, copied) for i in range(400, 500)] + [(500, copied[:-8] + words(3, 8))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: min(i, 400) for i in range(501)}
+
+
 def ranks() -> byte_pairs.Vocabulary:
     return byte_pairs.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
