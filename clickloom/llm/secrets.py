@@ -1,6 +1,7 @@
 """Secrets in text: wide candidate patterns, and a random forest that removes false positives.
 
-Any long unbroken run of letters, digits and key signs is a candidate. The forest looks at its
+Any long unbroken run of letters, digits and key signs is a candidate, and so is any quoted value
+that is assigned to a name for secrets, whatever its length and signs. The forest looks at its
 length, how often the kind of character changes, how much of it reads like the words of a
 dictionary, the path it was found under and the words next to it, and learns from labelled
 findings which candidates are real.
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clickloom.session import ensure_checkpoint_dir
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 #: Characters of context from which the neighbouring words are taken.
 CONTEXT = 60
 #: Most labelled findings that the forest learns from, and word parts that the dictionary holds.
@@ -29,6 +29,15 @@ NUMBERS = ["length", "changes", "digits", "coverage"]
 SECRET_NAMES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key")
 
 
+def _assigned_value(quote: str) -> str:
+    """Pattern of what stands in quotes after a name that ends in one for secrets; escaped quotes do not end it."""
+    name = rf"""(?i:{"|".join(SECRET_NAMES)})["']?\s{{0,9}}[=:]{{1,2}}\s{{0,9}}"""
+    return rf"(?<={quote})(?<={name}{quote})[^\n{quote}][^\n]*?(?=(?<!(?<!\\)\\){quote})"
+
+
+CANDIDATE = "|".join([_assigned_value('"'), _assigned_value("'"), "[A-Za-z0-9+/_=-]{16,}"])
+
+
 def _parts(word: Column) -> Column:
     """The three-letter parts of a word, in lower case."""
     return F.when(F.length(word) >= 3, F.transform(F.sequence(F.lit(1), F.length(word) - 2),
@@ -75,7 +84,7 @@ def finding_features(found: DataFrame, dictionary: Column) -> DataFrame:
     return found.withColumns({
         "length": size.cast("double"), "changes": (runs - 1) / size,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / size,
-        "coverage": F.size(F.array_intersect(parts, dictionary)) / F.size(parts)})
+        "coverage": F.size(F.array_intersect(parts, dictionary)) / F.greatest(F.size(parts), F.lit(1))})
 
 
 def train_forest(labelled: DataFrame, sample: int = SAMPLE) -> PipelineModel | None:

@@ -143,6 +143,17 @@ def test_secrets_are_told_from_long_words(spark):
     assert not secrets.find_secrets(spark.createDataFrame([], "doc_id long, source string, text string")).collect()
 
 
+def test_short_passwords_are_candidates(spark):
+    # Invented passwords.
+    values = ["Zq7!x", "p", "it's 4 me", r"a\"b9", "c:\\\\"]
+    rows = [(i, "a", f'x = "no" db_Password: "{v}", y = "no"') for i, v in enumerate(values)]
+    rows += [(10, "a", "'passwd' = 'k\"3' and token = '' or 'no'"), (11, "a", 'password = "open'), (12, "a", 'the password "no"')]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.key: (r.value, r.assigned) for r in secrets.candidates(docs).collect()}
+    assert got == {**{i: (v, True) for i, v in enumerate(values)}, 10: ('k"3', True)}
+    assert {r.doc_id for r in secrets.find_secrets(docs).collect()} == set(got)
+
+
 def test_personal_data_patterns():
     # Invented addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.255 and 10.0.0.256, 4111 1111 1111 1111, +1 (555) 010-9999."
