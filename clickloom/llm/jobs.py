@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, language_model, near_duplicates,
-                           personal_data, quality, secrets, url_filter)
+from clickloom.llm import (boilerplate, byte_pairs, contamination, fingerprints, language_model, lexical_search,
+                           near_duplicates, periodic_runs, personal_data, quality, secrets, token_counts, url_filter)
 from clickloom.sources.tables import read_table
 
 
@@ -114,3 +114,38 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(printed(F.filter("found", lambda s: s["pattern"])), 256).alias("base_sha256"),
                         printed(F.col("found")).alias("spans"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by weighted term frequency, best first."""
+    return lexical_search.search(read_table(spark, root, "documents", ["doc_id", "text"]), read_table(spark, root, "benchmark"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How much of each document repeats itself periodically: one row per row of ``docs`` (doc_id, text).
+
+    Gives the number of runs, the run with the most periods (the first of equal ones), and checksums
+    of all runs and of the text without their repeats.
+    """
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text")).select(
+        "doc_id", "runs", F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), "collapsed_sha256")
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None, cache: str | None = None,
+                          limit: int = 4096) -> DataFrame:
+    """Size in bytes and tokens of every document, and whether it has more than ``limit`` tokens.
+
+    ``tokenizer`` is a tokenizer file, by default the one of 32,000 pieces in ``$TOKENIZER_DIR``.
+    Repeated runs that name the same ``cache`` folder encode only what is new.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    counts = token_counts.count_tokens(docs, token_counts.Tokenizer.read(path), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
