@@ -7,7 +7,7 @@ stacked for fitting levels, as the features must agree between them.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,11 +140,17 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("activity_id", T.StringType()),
                                T.StructField("outcome", T.DoubleType())])
 
 
-def fit_outcome_model(train: DataFrame, max_iter: int = 100, reg: float = 1e-3):
-    """Logistic regression on the assembled vectors (a linear model, as a gblinear booster is)."""
+def fit_outcome_model(train: DataFrame, path: str, max_iter: int = 100,
+                      reg: float = 1e-3) -> LogisticRegressionModel:
+    """Logistic regression on the assembled vectors, stored in ``path`` and read back from there.
+
+    A freshly fitted model refers to its training rows and their session, which scoring tasks
+    would have to carry along and cannot always serialise. The stored one is weights alone.
+    """
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg, elasticNetParam=0.0, standardization=True)
-    return lr.fit(train.withColumn("label", F.col("outcome").cast("double")))
+    lr.fit(train.withColumn("label", F.col("outcome").cast("double"))).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def activity_outcome_model(spark: SparkSession, root: str, output: str | None = None,
@@ -156,10 +162,10 @@ def activity_outcome_model(spark: SparkSession, root: str, output: str | None =
     """
     vectors = activity_outcome_vectors(spark, root).persist()
     train = vectors.where(F.col("outcome").isNotNull())
-    model = fit_outcome_model(train)
+    out = output or scratch_path(spark, "activity_outcome_model")
+    model = fit_outcome_model(train, f"{out}_model")
     prob = vector_to_array("probability")[1]
     scored = model.transform(train).select(prob.alias("score"), F.col("outcome").alias("y"))
-    out = output or scratch_path(spark, "activity_outcome_model")
     metrics.auc(scored, "score", "y").withColumnRenamed("auc", "training_auc").write.mode(
         "overwrite").parquet(f"{out}_report")
     if report is not None:
@@ -183,7 +189,7 @@ def activity_outcome_holdout_auc(spark: SparkSession, root: str, modulus: int =
     num = F.regexp_extract("people_id", r"(\d+)$", 1).cast("long")
     held = F.pmod(num, F.lit(modulus)) == 0
     labelled = vectors.where(F.col("outcome").isNotNull())
-    model = fit_outcome_model(labelled.where(~held))
+    model = fit_outcome_model(labelled.where(~held), scratch_path(spark, "activity_outcome_holdout_model"))
     scored = model.transform(labelled.where(held)).select(
         vector_to_array("probability")[1].alias("score"), F.col("outcome").alias("y"))
     out = metrics.auc(scored, "score", "y").withColumn(

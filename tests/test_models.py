@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from clickloom.plans import activities, click_model, search
 
 
 def test_activity_model_auc(spark, sf001):
+    # An observation leaves its listener in the session, which must not reach the scoring tasks.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).count()
+    assert seen.get == {"rows": 3}
     r = activities.activity_outcome_holdout_auc(spark, sf001).first()
     assert r.rows > 0 and r.auc >= 0.8
 
