@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import day_of_offset, geo_part, offset_to_timestamp
 from clickloom.session import scratch_path
+from clickloom.sources.csvio import read_csv
 from clickloom.sources.tables import CLICK_TABLES, SCHEMAS, read_table
 
 # Required columns per click-domain table: a null in any of them rejects the row.
@@ -71,6 +72,46 @@ def load_click_tables(spark: SparkSession, root: str, output: str | None = None,
     return reduce(DataFrame.unionByName, reports)
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: rows of the table, nulls and exact distinct values of the column.
+
+    Values are counted as (column, value) rows, so each task first reduces what it reads to
+    different values, and no value, however common, is shuffled more than once a task.
+    """
+    kinds = {c: F.col(c).cast("string") for c in df.columns}
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("value")) for c, v in kinds.items()])))
+    return (cells.groupBy("column", "value").agg(F.count("*").alias("n"))
+            .groupBy("column").agg(F.sum("n").cast("bigint").alias("rows"),
+                                   F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                                   F.count("value").alias("distinct_values")))
+
+
+def import_csv_tables(spark: SparkSession, exports: str, output: str | None = None,
+                      tables=CLICK_TABLES) -> DataFrame:
+    """Load CSV exports ``<exports>/<table>`` (with header lines) into typed tables and profile them.
+
+    Tables go to ``<output>/tables/<table>`` as Parquet with their declared types. A line with too
+    few or too many fields, or with a value that does not fit its column, is set aside whole in
+    ``<output>/quarantine/<table>`` (table, line, parsed: the fields that could be read). Returns one row per table and column: rows loaded,
+    lines rejected, nulls and distinct values. A table without loaded rows has zeros.
+    """
+    out = output or scratch_path(spark, "import_csv_tables")
+    reports = []
+    for name in tables:
+        columns = SCHEMAS[name].names
+        lines = read_csv(spark, f"{exports}/{name}", SCHEMAS[name], multi_line=False, bad_line="_line")
+        lines.where(F.col("_line").isNull()).select(*columns).write.mode("overwrite").parquet(f"{out}/tables/{name}")
+        (lines.where(F.col("_line").isNotNull())
+         .select(F.lit(name).alias("table"), F.col("_line").alias("line"), F.to_json(F.struct(*columns)).alias("parsed"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine/{name}"))
+        rejected = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count("*").alias("rejected"))
+        listed = spark.createDataFrame([(name, c) for c in columns], "table string, column string")
+        profile = listed.join(column_profile(spark.read.parquet(f"{out}/tables/{name}")), "column", "left")
+        reports.append(profile.crossJoin(F.broadcast(rejected)).select(
+            "table", "column", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "rejected", "nulls", "distinct_values")]))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def clean_displays(displays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed display rows (UTC time, int platform, location parts) and the rejected rows."""
     bad = F.col("platform") == MISSING_MARKER

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from clickloom.functions.columns import substring_hits, word_count, words
 from clickloom.functions.stemmer import stem
+from clickloom.operators import text_search
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import read_csv, write_csv
 from clickloom.sources.tables import SCHEMAS, read_table
@@ -158,3 +159,28 @@ def search_relevance_holdout_rmse(spark: SparkSession, root: str, modulus: int =
                    F.count(F.lit(1)).cast("bigint").alias("rows")).first()
     feats.unpersist()
     return spark.createDataFrame([tuple(out)], "rmse double, mean_rmse double, rows bigint")
+
+
+def search_bm25_scores(spark: SparkSession, root: str) -> DataFrame:
+    """BM25 of each search term in its product's title and description, with the relevance label copied."""
+    queries = _queries(spark, root)
+    titles = queries.groupBy("product_uid").agg(F.min_by("product_title", "id").alias("title"))
+    products = (titles.join(read_table(spark, root, "product_descriptions"), "product_uid", "full")
+                .select("product_uid", F.concat_ws(" ", "title", "product_description").alias("text")))
+    index = text_search.InvertedIndex.of(products, "product_uid", "text")
+    scores = text_search.bm25(queries, index, "id", "product_uid", "search_term")
+    return queries.join(scores, "id", "left").select("id", F.coalesce("bm25", F.lit(0.0)).alias("bm25"), "relevance")
+
+
+def catalogue_words(spark: SparkSession, root: str) -> DataFrame:
+    """(word, weight): every word of the catalogue and the number of products that have it."""
+    texts = (_queries(spark, root).select("product_uid", F.col("product_title").alias("text")).distinct()
+             .union(read_table(spark, root, "product_descriptions", ["product_uid", "product_description"])))
+    return (texts.select("product_uid", F.explode(F.array_distinct(words("text"))).alias("word")).distinct()
+            .groupBy("word").agg(F.count("*").alias("weight")))
+
+
+def corrected_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Search terms with each misspelt word replaced by the catalogue's word one edit away."""
+    fixed = text_search.corrected(_queries(spark, root), "id", "search_term", catalogue_words(spark, root))
+    return fixed.select("id", F.col("corrected").alias("corrected_term"), "corrections")

@@ -12,7 +12,7 @@ import numpy as np
 
 from clickloom.sources.tables import ALL_TABLES
 
-PLAN_MODULES = ["clicks", "visits", "audit", "ingest", "activities", "search", "click_model"]
+PLAN_MODULES = ["clicks", "visits", "audit", "ingest", "activities", "search", "click_model", "users"]
 
 
 def query_function(name: str):
