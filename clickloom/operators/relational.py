@@ -113,3 +113,28 @@ def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]
     for dim, keys in dims:
         out = out.join(dim, [keys] if isinstance(keys, str) else list(keys), how)
     return out
+
+
+def value_counts(df: DataFrame, columns: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """(column, value, weights...): the sums of the weights over the rows with each value, as text.
+
+    All columns are counted in one pass; a task first adds up what it reads, so a common value is
+    one row a task in the shuffle. Null is a value.
+    """
+    cells = df.select(*weights, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
+    return cells.groupBy("column", "value").agg(*[F.sum(w).cast("bigint").alias(w) for w in weights])
+
+
+def distribution_distance(counts: DataFrame, left: str, right: str, keys: Sequence[str] = ("column",)) -> DataFrame:
+    """(keys, distance, unseen_values, unseen_rows) of two sets of rows by their counts per value.
+
+    ``distance`` is half the sum of the differences between a value's shares of both sets (total
+    variation), null if a set is empty. Unseen values are those of ``right`` that ``left`` lacks.
+    """
+    totals = counts.groupBy(*keys).agg(F.sum(left).alias("_l"), F.sum(right).alias("_r"))
+    gap = F.abs(F.try_divide(left, "_l") - F.try_divide(right, "_r"))
+    unseen = (F.col(left) == 0) & (F.col(right) > 0) & F.col("value").isNotNull()
+    return counts.join(totals, list(keys)).groupBy(*keys).agg(
+        (F.sum(gap) / 2).alias("distance"), F.count_if(unseen).alias("unseen_values"),
+        F.coalesce(F.sum(F.when(unseen, F.col(right))), F.lit(0)).alias("unseen_rows"))

@@ -61,6 +61,26 @@ def activity_people_join(spark: SparkSession, root: str) -> DataFrame:
     return people_joined(_activities(spark, root), _people(spark, root)).select(*JOINED_ORDER)
 
 
+def activity_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each column's values shift from training to test activities, and which are new there.
+
+    A person's columns count once for each of their activities. People are weighted by their numbers
+    of activities instead of being joined to every one.
+    """
+    acts = _activities(spark, root).distinct()
+    sides = {"train": F.col("outcome").isNotNull().cast("long"), "test": F.col("outcome").isNull().cast("long")}
+    acts = acts.withColumns(sides)
+    persons = acts.groupBy("people_id").agg(*[F.sum(s).alias(s) for s in sides]).join(_people(spark, root), "people_id", "left")
+    columns = {"activities": [c for c in acts.columns if c not in ("people_id", "activity_id", "outcome", *sides)],
+               "people": [c for c in persons.columns if c not in ("people_id", *sides)]}
+    counts = [relational.value_counts(df, columns[source], list(sides)).select(F.lit(source).alias("source"), "*")
+              for source, df in (("activities", acts), ("people", persons))]
+    found = relational.distribution_distance(counts[0].union(counts[1]), "train", "test", ["source", "column"])
+    listed = spark.createDataFrame([(s, c) for s, names in columns.items() for c in names], "source string, column string")
+    return listed.join(found, ["source", "column"], "left").select(
+        "source", "column", "distance", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("unseen_values", "unseen_rows")])
+
+
 def stacked_activities(spark: SparkSession, root: str) -> DataFrame:
     """Training and test activities stacked by name with a split tag (and separable again)."""
     acts = _activities(spark, root)

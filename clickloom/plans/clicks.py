@@ -10,9 +10,10 @@ per-display ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import utc_date_of_offset
 from clickloom.operators import metrics, ranking, stats
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import read_csv, unpack_list, write_csv, write_ranked
@@ -244,3 +245,66 @@ def training_auc(spark: SparkSession, root: str, reg: float = REG) -> DataFrame:
     counts = ctr.select(F.col("ctr").alias("score"), F.col("clicks").alias("pos"),
                         (F.col("shows") - F.col("clicks")).alias("neg"))
     return metrics.auc_from_counts(counts, "score", "pos", "neg")
+
+
+def out_of_fold_ctr_features(spark: SparkSession, root: str, folds: int = 5, reg: float = REG) -> DataFrame:
+    """Click rates of each impression's ad, campaign, advertiser and publisher, without its own fold's clicks.
+
+    Clicks are counted once, per ad and fold. Everything after that has one row per ad: groups add
+    up their ads' counts, a fold's rate takes the fold's counts off the total, and impressions look
+    up their rates by ad in a single join. Test impressions use the total.
+    """
+    groups = ["ad", "campaign", "advertiser", "publisher"]
+    fold = F.pmod("display_id", F.lit(folds)).cast("int")
+    clicks = _clicks(spark, root)
+    counts = clicks.groupBy("ad_id").agg(*[
+        F.array(*[F.coalesce(F.sum(F.when(fold == f, value)), F.lit(0)).cast("long") for f in range(folds)]).alias(name)
+        for name, value in (("clicks", F.col("clicked")), ("shows", F.lit(1)))])
+    owners = (read_table(spark, root, "promoted_content")
+              .join(read_table(spark, root, "documents_meta", ["document_id", "publisher_id"]), "document_id", "left")
+              .select("ad_id", "campaign_id", "advertiser_id", "publisher_id"))
+    none = F.array_repeat(F.lit(0).cast("long"), folds)
+    ads = (clicks.select("ad_id").union(_test(spark, root).select("ad_id")).distinct()
+           .join(counts, "ad_id", "left").join(owners, "ad_id", "left")
+           .withColumns({c: F.coalesce(c, none) for c in ("clicks", "shows")}))
+
+    def rates(clicks: Column, shows: Column) -> Column:
+        """The rate without each fold, and last the rate of all."""
+        rest = lambda counts, f: sum((counts[g] for g in range(folds) if g != f), F.lit(0))
+        return F.array(*[rest(clicks, f) / (rest(shows, f) + reg) for f in range(folds + 1)])
+
+    rated = ads.withColumn("ad_rates", rates(F.col("clicks"), F.col("shows")))
+    for group in groups[1:]:
+        total = lambda c: F.array(*[F.sum(F.col(c)[f]) for f in range(folds)])
+        of_group = (ads.where(F.col(f"{group}_id").isNotNull()).groupBy(f"{group}_id")
+                    .agg(total("clicks").alias("clicks"), total("shows").alias("shows"))
+                    .select(f"{group}_id", rates(F.col("clicks"), F.col("shows")).alias(f"{group}_rates")))
+        rated = rated.join(of_group, f"{group}_id", "left")
+    train = (clicks.groupBy("display_id", "ad_id").agg(F.max("clicked").alias("clicked"))
+             .select(F.lit("train").alias("split"), "display_id", "ad_id", "clicked", fold.alias("fold")))
+    test = _test(spark, root).distinct().select(
+        F.lit("test").alias("split"), "display_id", "ad_id", F.lit(None).cast("tinyint").alias("clicked"), F.lit(folds).alias("fold"))
+    rows = train.union(test).join(rated.select("ad_id", *[f"{g}_rates" for g in groups]), "ad_id")
+    return rows.select("split", "display_id", "ad_id", "clicked",
+                       *[F.get(f"{g}_rates", F.col("fold")).alias(f"{g}_ctr") for g in groups])
+
+
+def campaign_performance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Displays, shows, clicks and click rate per UTC day and ad, with campaign, advertiser and day totals.
+
+    The level comes from the grouping itself, so an ad that is missing from the catalogue is a row
+    with null ids and not a subtotal.
+    """
+    days = read_table(spark, root, "display_events", ["display_id", "timestamp"]).select(
+        "display_id", utc_date_of_offset("timestamp").alias("day"))
+    owners = read_table(spark, root, "promoted_content", ["ad_id", "campaign_id", "advertiser_id"])
+    shows = (stats.click_stats(_clicks(spark, root), ["display_id", "ad_id"])
+             .join(days, "display_id", "left").join(owners, "ad_id", "left"))
+    ids = ["advertiser_id", "campaign_id", "ad_id"]
+    sets = [["day", *ids[:n]] for n in range(len(ids) + 1)]
+    levels = F.element_at(F.array(*map(F.lit, ["ad", "campaign", "advertiser", "all"])),
+                          F.bit_count(F.grouping_id()) + 1)
+    report = shows.groupingSets([[F.col(c) for c in s] for s in sets], "day", *ids).agg(
+        levels.alias("level"), F.count_distinct("display_id").alias("displays"),
+        F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"))
+    return report.select("day", "level", *ids, "displays", "shows", "clicks", (F.col("clicks") / F.col("shows")).alias("ctr"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import day_of_offset, geo_part, offset_to_timestamp
+from clickloom.operators import relational
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import read_csv
 from clickloom.sources.tables import CLICK_TABLES, SCHEMAS, read_table
@@ -73,14 +74,8 @@ def load_click_tables(spark: SparkSession, root: str, output: str | None = None,
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: rows of the table, nulls and exact distinct values of the column.
-
-    Values are counted as (column, value) rows, so each task first reduces what it reads to
-    different values, and no value, however common, is shuffled more than once a task.
-    """
-    kinds = {c: F.col(c).cast("string") for c in df.columns}
-    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("value")) for c, v in kinds.items()])))
-    return (cells.groupBy("column", "value").agg(F.count("*").alias("n"))
+    """One row per column: rows of the table, nulls and exact distinct values of the column."""
+    return (relational.value_counts(df.withColumn("n", F.lit(1)), df.columns, ["n"])
             .groupBy("column").agg(F.sum("n").cast("bigint").alias("rows"),
                                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
                                    F.count("value").alias("distinct_values")))
