@@ -1,18 +1,20 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
-The merges run as Spark higher-order functions: a word's bytes are folded by joining the
-adjacent pair of lowest rank until no pair is in the vocabulary. The ranks are a literal of
-the plan. Only distinct words are folded: the most frequent ones once for the whole corpus,
-after which their tokens are a table of bounded size, and every other word once in each
-document that has it. Texts are cut into words and put together again in Arrow batches.
-
-Bytes appear in expressions as text, one character (U+0000 to U+00FF) for each byte.
+The merges run as Spark higher-order functions over the byte arrays of distinct words: the adjacent
+pair of lowest rank is joined until no pair is in the vocabulary. The ranks are a literal of the
+plan. A word is folded with the ranks of its pairs beside it, so a merge looks up the two new pairs
+alone.
+
+Texts are cut at their single spaces, where no word ends or begins elsewhere. The most frequent
+pieces between spaces are encoded first, which gives a table of bounded size for every task; words
+that are neither in it nor in the vocabulary are folded once in each document that has them. Which
+pieces the table holds changes speed and nothing else.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Callable
@@ -26,11 +28,15 @@ from pyspark.sql import functions as F
 
 #: Cuts a text into words that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Most words whose tokens are kept in a table.
-COMMON_WORDS = 1 << 19
-_SLOTS = 1 << 13
-_LEFT, _RIGHT = "Ā", "ā"
-_LONG = 2**31 - 1
+#: Most pieces whose tokens are kept in a table.
+COMMON_PIECES = 1 << 18
+#: Pieces that a counting task holds before it forgets rare ones.
+_COUNTED = 1 << 20
+#: A space between two others is part of a longer run, which only the pattern cuts right.
+_WIDE = re.compile(r"\s \s|\s \Z")
+_NONE = b"\xff" * 3
+#: Added to a pair, gives its second checksum.
+_AGAIN = b"2"
 
 
 @dataclass
@@ -46,21 +52,42 @@ class Vocabulary:
             ranked = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, lines)}
         return cls([ranked.get(rank, b"") for rank in range(max(ranked) + 1)])
 
-    def ranks(self) -> Column:
-        """The rank map as a literal: slots of small maps, as looking up one large map is slow.
-
-        Its keys are pieces as the fold has them, with a sign in front.
-        """
-        slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
-        for rank, piece in enumerate(self.pieces):
-            if piece:
-                key = _LEFT + piece.decode("latin-1")
-                slots[zlib.crc32(key.encode()) % _SLOTS][key] = rank
-        return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    def by_piece(self) -> dict[bytes, int]:
+        return {piece: rank for rank, piece in enumerate(self.pieces) if piece}
 
+    def pair_table(self) -> bytes:
+        """The rank of each pair of ids whose bytes together are in the vocabulary.
 
-def _rank(ranks: Column, piece: Column) -> Column:
-    return F.get(ranks, (F.crc32(piece.cast("binary")) % _SLOTS).cast("int"))[piece]
+        An entry has two ids and their rank, three bytes each, and lies in one of two slots that the
+        checksums of its pair name. An entry without room drives out another, which goes to its other slot.
+        """
+        known = self.by_piece()
+        entries = [_id(left) + _id(right) + _id(rank) for piece, rank in known.items() for cut in range(1, len(piece))
+                   if (left := known.get(piece[:cut])) is not None and (right := known.get(piece[cut:])) is not None]
+        size = 3 * len(entries) + 1
+        while not (slots := _placed(entries, size)):
+            size += size // 2
+        return b"".join(slots.get(slot, b"\xff" * 9) for slot in range(size))
+
+
+def _placed(entries: list[bytes], size: int) -> dict[int, bytes] | None:
+    """Each entry in one of its two slots, or nothing if some have no room."""
+    slots = {-1: b""}
+    for entry in entries:
+        slot = zlib.crc32(entry[:6]) % size
+        for _ in range(100):
+            slots[slot], entry = entry, slots.get(slot)
+            if not entry:
+                break
+            one, other = zlib.crc32(entry[:6]) % size, zlib.crc32(entry[:6] + _AGAIN) % size
+            slot = other if slot == one else one
+        else:
+            return None
+    return slots
+
+
+def _id(rank: int) -> bytes:
+    return rank.to_bytes(3, "big")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,124 +95,148 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def word_tokens(word: Column, ranks: Column) -> Column:
-    """The token ids of one word: its bytes, folded by ranked merges.
-
-    The state is a text that has each piece between two signs. A step joins every place of the
-    pair with the lowest rank. A state without its first sign is final and stays as it is.
-    """
+def _merged(word: Column, table: Column, size: int) -> Column:
+    """The token ids of one word, given as the ids of its bytes, by ranked merges. An id has three bytes."""
 
-    def merged(state: Column, _: Column) -> Column:
-        def joined(pieces: Column) -> Column:
-            count = F.size(pieces) - 2
-            joint = F.zip_with(F.slice(pieces, 1, count), F.slice(pieces, 2, count),
-                               lambda left, right: F.concat(left, F.substring(right, 2, _LONG)))
-            pairs = F.transform(joint, lambda pair: _rank(ranks, pair))
-            return _let(F.array_position(pairs, F.array_min(pairs)).cast("int"), lambda at: F.when(
-                at > 0, _let(F.struct(F.get(pieces, at - 1).alias("left"), F.get(pieces, at).alias("right")),
-                             lambda best: F.replace(
-                    state, F.concat(best["left"], F.lit(_RIGHT), best["right"], F.lit(_RIGHT)),
-                    F.concat(best["left"], F.substring(best["right"], 2, _LONG), F.lit(_RIGHT)))))
-                .otherwise(F.substring(state, 2, _LONG)))
+    def rank(left: Column, right: Column) -> Column:
+        def entry(*key: Column) -> Column:
+            return F.substring(table, (F.crc32(F.concat(*key)) % size).cast("int") * 9 + 1, F.lit(9))
 
-        return F.when(state.startswith(_LEFT), _let(F.split(state, _RIGHT), joined)).otherwise(state)
+        def found(entries: Column) -> Column:
+            fits = lambda e: F.substring(e, 1, 6) == F.concat(left, right)
+            return F.when(fits(entries["a"]), F.substring(entries["a"], 7, 3)).when(
+                fits(entries["b"]), F.substring(entries["b"], 7, 3)).otherwise(F.lit(_NONE))
 
-    def folded(data: Column) -> Column:
-        apart = F.regexp_replace(F.substring(data, 2, _LONG), "(?s)(.)", f"{_LEFT}$1{_RIGHT}")
-        state = F.aggregate(F.sequence(F.lit(1), F.length(data)), apart, merged)
-        whole = F.when(state.startswith(_LEFT), state).otherwise(F.concat(F.lit(_LEFT), state))
-        return F.transform(F.split(F.rtrim(whole, F.lit(_RIGHT)), _RIGHT), lambda piece: _rank(ranks, piece))
+        return _let(F.struct(entry(left, right).alias("a"), entry(left, right, F.lit(_AGAIN)).alias("b")), found)
 
-    return _let(F.concat(F.lit(_LEFT), F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")), lambda data: _let(_rank(ranks, data), lambda whole: F.when(
-        whole.isNotNull(), F.array(whole)).otherwise(folded(data))))
+    def step(state: Column, _: Column) -> Column:
+        ids, pairs = state["ids"], state["pairs"]
 
+        def joined(at: Column) -> Column:
+            new = F.get(pairs, at - 1)
+            left, right = F.substring(ids, at * 3 - 5, F.lit(3)), F.substring(ids, at * 3 + 4, F.lit(3))
+            none = F.array().cast("array<binary>")
+            return F.struct(
+                F.concat(F.substring(ids, F.lit(1), at * 3 - 3), new, F.substring(ids, at * 3 + 4, F.length(ids))).alias("ids"),
+                F.concat(F.slice(pairs, 1, F.greatest(at - 2, F.lit(0))), F.when(at > 1, F.array(rank(left, new))).otherwise(none),
+                         F.when(at < F.size(pairs), F.array(rank(new, right))).otherwise(none),
+                         F.slice(pairs, at + 2, F.size(pairs))).alias("pairs"))
 
-def tokens_of(words: Column, ranks: Column) -> Column:
-    """The token ids of each word of an array. The ranks are bound to a name, so that the plan has them once."""
-    return F.transform(F.array(ranks), lambda known: F.transform(words, lambda word: word_tokens(word, known)))[0]
+        return _let(F.array_min(pairs), lambda least: F.when(
+            least < F.lit(_NONE), _let(F.array_position(pairs, least).cast("int"), joined)).otherwise(state))
 
+    places = F.sequence(F.lit(1), (F.length(word) / 3).cast("int") - 1)
+    pairs = F.transform(places, lambda at: rank(F.substring(word, at * 3 - 2, F.lit(3)), F.substring(word, at * 3 + 1, F.lit(3))))
+    folded = F.aggregate(places, F.struct(word.alias("ids"), pairs.alias("pairs")), step, lambda state: state["ids"])
+    return F.when(F.length(word) > 3, folded).otherwise(word)
 
-def _common_words(docs: DataFrame, text: str, ranks: Column, most: int) -> dict[str, tuple[int, ...]]:
-    """The tokens of up to ``most`` frequent words. Which words are in it affects speed alone."""
 
-    def count(batches):
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for body in batch.column(0).to_pylist():
-                counts.update(regex.findall(PATTERN, body or ""))
-            if len(counts) > 4 * most:
-                counts = Counter(dict(counts.most_common(most)))
-        top = counts.most_common(most)
-        for start in range(0, len(top), 10_000):
-            words, numbers = zip(*top[start:start + 10_000])
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())],
-                                             ["word", "n"])
-
-    words = (docs.select(text).mapInArrow(count, "word string, n long").where("n > 1")
-             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most))
-    tokens = words.repartition("word").select("word", tokens_of(F.array("word"), ranks)[0].alias("ids"))
-    table = tokens.toArrow()
-    return dict(zip(table["word"].to_pylist(), map(tuple, table["ids"].to_pylist())))
+def _word_tokens(words: Column, table: bytes) -> Column:
+    """The token ids of each word of an array. The ranks are bound to a name, so that the plan has them once."""
+    return F.transform(F.array(F.lit(table)), lambda ranks: F.transform(words, lambda word: _merged(word, ranks, len(table) // 9)))[0]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "tokens",
-           common_words: int = COMMON_WORDS) -> DataFrame:
-    """``docs`` with the token ids of each text in ``out``, as little-endian unsigned 32-bit integers.
-
-    A missing text counts as empty and has no tokens. Special tokens are ordinary text.
-    """
-    ranks = vocabulary.ranks()
-    known = _common_words(docs, text, ranks, common_words)
+def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks: bytes,
+             known: dict[str, bytes]) -> DataFrame:
+    """``docs`` with the ids of each text; ``known`` has those of pieces that follow a space."""
+    of_piece = vocabulary.by_piece()
+    byte_ids = [_id(of_piece[bytes([b])]) for b in range(256)]
 
-    @F.arrow_udf("struct<ids:binary,words:array<string>>")
+    @F.arrow_udf("struct<ids:binary,words:array<binary>>")
     def split(column: pa.Array) -> pa.Array:
-        """Token ids of known words; -1 - n stands for the text's n-th other word."""
-        all_ids, all_words = [], []
+        """Token ids of known words; -1 - n stands for the text's n-th other word, which is given by its bytes."""
+        all_ids, all_words, sizes = [], [], [0]
         for body in column.to_pylist():
-            ids: list[int] = []
-            words: dict[str, int] = {}
-            for word in regex.findall(PATTERN, body or ""):
-                tokens = known.get(word)
-                if tokens is None:
-                    ids.append(-1 - words.setdefault(word, len(words)))
-                else:
-                    ids += tokens
-            all_ids.append(np.array(ids, "<i4").tobytes())
-            all_words.append(list(words))
+            words: dict[bytes, bytes] = {}
+
+            def of_words(piece: str) -> bytes:
+                ids = []
+                for word in regex.findall(PATTERN, piece):
+                    tokens = known.get(word[1:]) if word[0] == " " else None
+                    if tokens is None:
+                        data = word.encode()
+                        rank = of_piece.get(data)
+                        tokens = words.setdefault(data, (-1 - len(words)).to_bytes(4, "little", signed=True)) if (
+                            rank is None) else rank.to_bytes(4, "little")
+                    ids.append(tokens)
+                return b"".join(ids)
+
+            if not body or _WIDE.search(body):
+                all_ids.append(of_words(body or ""))
+            else:
+                first, *pieces = body.split(" ")
+                ids = list(map(known.get, pieces))
+                if None in ids:
+                    ids = [of_words(f" {piece}") if found is None else found for piece, found in zip(pieces, ids)]
+                all_ids.append(of_words(first) + b"".join(ids))
+            all_words += words
+            sizes.append(len(all_words))
+        words = pa.array([b"".join(map(byte_ids.__getitem__, word)) for word in all_words], pa.binary())
         return pa.StructArray.from_arrays(
-            [pa.array(all_ids, pa.binary()), pa.array(all_words, pa.list_(pa.string()))], ["ids", "words"])
+            [pa.array(all_ids, pa.binary()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), words)], ["ids", "words"])
 
     @F.arrow_udf("binary")
     def fill(ids: pa.Array, others: pa.Array) -> pa.Array:
-        out = []
-        for data, words in zip(ids, others):
-            data = data.as_py()
-            if len(words):
+        filled = []
+        for data, words in zip(ids.to_pylist(), others.to_pylist()):
+            if words:
+                tokens = np.zeros((sum(map(len, words)) // 3, 4), np.uint8)
+                tokens[:, 2::-1] = np.frombuffer(b"".join(words), np.uint8).reshape(-1, 3)
+                tokens = tokens.view("<i4").ravel()
+                sizes = np.array([len(word) // 3 for word in words])
                 places = np.frombuffer(data, "<i4")
-                lengths = np.ones(len(places), np.int64)
-                offsets = words.values.offsets.to_numpy()
-                tokens = words.values.flatten().to_numpy().astype("<i4")
-                starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
                 other = np.flatnonzero(places < 0)
                 which = -1 - places[other]
-                lengths[other] = sizes[which]
-                filled = np.repeat(places, lengths)
-                many = sizes[which]
+                lengths = np.ones(len(places), np.int64)
+                lengths[other] = many = sizes[which]
+                longer = np.repeat(places, lengths)
                 inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                filled[filled < 0] = tokens[np.repeat(starts[which], many) + inner]
-                data = filled.tobytes()
-            out.append(data)
-        return pa.array(out, pa.binary())
+                longer[longer < 0] = tokens[np.repeat((np.cumsum(sizes) - sizes)[which], many) + inner]
+                data = longer.tobytes()
+            filled.append(data)
+        return pa.array(filled, pa.binary())
 
     parts = docs.withColumn(out, split(F.col(text)))
     parts = parts.withColumn(out, F.struct(F.col(out)["ids"].alias("ids"),
-                                           tokens_of(F.col(out)["words"], ranks).alias("others")))
+                                           _word_tokens(F.col(out)["words"], ranks).alias("others")))
     # Spark cannot hand nested lambda functions to a Python function; counting the rows in
     # between keeps the two steps apart.
     parts = parts.observe(f"encoded {out}", F.count(F.lit(1)).alias("rows"))
     return parts.withColumn(out, fill(F.col(out)["ids"], F.col(out)["others"]))
 
 
+def _common_pieces(docs: DataFrame, text: str, most: int) -> DataFrame:
+    """Up to ``most`` of the most frequent pieces that follow a space."""
+
+    def count(batches):
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for body in batch.column(0).to_pylist():
+                counts.update((body or "").split(" ")[1:])
+                if len(counts) > _COUNTED:
+                    counts = Counter(dict(counts.most_common(_COUNTED // 4)))
+        top = [(piece, n) for piece, n in counts.most_common(most) if n > 1]
+        for start in range(0, len(top), 10_000):
+            pieces, numbers = zip(*top[start:start + 10_000])
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())], ["piece", "n"])
+
+    return (docs.select(text).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), "piece").limit(most).select("piece", F.concat(F.lit(" "), "piece").alias("text")))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "tokens",
+           common_pieces: int = COMMON_PIECES) -> DataFrame:
+    """``docs`` with the token ids of each text in ``out``, as little-endian unsigned 32-bit integers.
+
+    A missing text counts as empty and has no tokens. Special tokens are ordinary text.
+    """
+    ranks = vocabulary.pair_table()
+    pieces = _common_pieces(docs, text, common_pieces).repartition("piece")
+    table = _encoded(pieces, "text", "ids", vocabulary, ranks, {}).select("piece", "ids").toArrow()
+    known = dict(zip(table["piece"].to_pylist(), table["ids"].to_pylist()))
+    return _encoded(docs, text, out, vocabulary, ranks, known)
+
+
 def decode(tokens: str | Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for, by joining their pieces."""
     pieces = vocabulary.pieces

@@ -80,7 +80,7 @@ def ranks() -> byte_pairs.Vocabulary:
     return byte_pairs.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-@pytest.mark.parametrize("common", [byte_pairs.COMMON_WORDS, 2])
+@pytest.mark.parametrize("common", [byte_pairs.COMMON_PIECES, 2])
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, common):
     vocabulary = ranks()
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, special_tokens={},
@@ -90,7 +90,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, common):
     texts = [None, "", " ", "a" * 300, "aba" * 30, "it's we'll DON'T <|endoftext|>", "\n\n  x  "]
     texts += ["".join(r.choices(signs, k=r.randrange(60))) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, tokens string")
-    encoded = byte_pairs.encode(docs, vocabulary, common_words=common)
+    encoded = byte_pairs.encode(docs, vocabulary, common_pieces=common)
     for row in encoded.withColumn("back", byte_pairs.decode("tokens", vocabulary)).collect():
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.tokens, "<u4").tolist() == library.encode_ordinary(text)
