@@ -7,12 +7,14 @@ back, so iterative training never recomputes the seven-table join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.columns import bounded_logloss, hash_index
-from clickloom.operators import ftrl, metrics, ranking
+from clickloom.operators import ftrl, metrics, ranking, splits
 from clickloom.operators.impressions import cross_indices, impression_indices
 from clickloom.operators.impressions import impression_tokens as tokens_of
 from clickloom.session import scratch_path
@@ -227,3 +229,39 @@ def click_model_holdout_report(spark: SparkSession, root: str, rounds: int = 10,
     return spark.createDataFrame([(model["logloss"], base_ll, model["mrr"], base_mrr)],
                                  "logloss double, constant_logloss double, mrr double, "
                                  "ad_id_order_mrr double")
+
+
+def click_model_training_options(spark: SparkSession, root: str, rounds: int = 10, n: int = 10,
+                                 after: int = 1_036_800_000, shards: int = SHARDS, work: str | None = None) -> DataFrame:
+    """Held-out log loss after every pass of the click model, for both holdouts, with and without crosses.
+
+    Holdouts are every ``n``-th training row and the rows of displays later than ``after`` ms. Features
+    are written once without and once with the hashed crosses of each impression.
+    """
+    work = work or scratch_path(spark, "click_model_training_options")
+    clicks = _train(spark, root)
+    times = read_table(spark, root, "display_events", ["display_id", "timestamp"])
+    holdouts = {"every_nth": splits.nth_holdout(clicks, ["display_id", "ad_id", "clicked"], n),
+                "after_date": splits.time_holdout(clicks, times, after=after)}
+    feats = persisted_features(spark, root, f"{work}/features").join(clicks.select(*KEYS).distinct(), KEYS, "left_semi")
+    no_bias = F.slice("indices", 2, F.greatest(F.size("indices") - 1, F.lit(0)))
+    feats.select(*KEYS, F.concat("indices", cross_indices(no_bias)).alias("indices")).write.mode("overwrite").parquet(f"{work}/crossed")
+    parts = []
+    for holdout, marked in holdouts.items():
+        marked.select(*KEYS, "clicked", "holdout").write.mode("overwrite").parquet(f"{work}/{holdout}/marked")
+        marked = spark.read.parquet(f"{work}/{holdout}/marked")
+        train, held = marked.where(~F.col("holdout")), marked.where("holdout")
+        rate = train.agg(F.avg("clicked").alias("rate"), F.count("*").alias("rows_trained"))
+        baseline = held.crossJoin(F.broadcast(rate.select("rate"))).agg(
+            F.count("*").alias("rows_held_out"), F.avg(bounded_logloss("rate", F.col("clicked"))).alias("baseline_logloss"))
+        for crosses, bags in ((False, feats), (True, spark.read.parquet(f"{work}/crossed"))):
+            path = f"{work}/{holdout}/crosses={crosses}"
+            ftrl.sharded_training(ftrl.training_rows(bags, train, times), path, rounds, shards, PARAMS)
+            losses = ftrl.logloss_by_pass(ftrl.training_rows(bags, held, times), path, rounds, PARAMS)
+            losses.write.mode("overwrite").parquet(f"{path}/losses")
+            passes = spark.range(1, rounds + 1).select(F.col("id").cast("int").alias("pass"))
+            parts.append(passes.join(spark.read.parquet(f"{path}/losses"), "pass", "left")
+                         .crossJoin(F.broadcast(rate.select("rows_trained"))).crossJoin(F.broadcast(baseline))
+                         .select(F.lit(holdout).alias("holdout"), F.lit(crosses).alias("crosses"), "pass",
+                                 "rows_trained", "rows_held_out", "logloss", "baseline_logloss"))
+    return reduce(DataFrame.union, parts)
