@@ -45,7 +45,8 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     # Rows are spread by all their columns, so copies of one text do not meet in one task.
     rows = rows.withColumn("key", F.xxhash64("row"))
     split = F.split("text", "\n")
-    hashes = F.transform(split, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    bare = lambda line: F.trim(line, F.lit(" \t\r"))
+    hashes = F.transform(split, lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
     lines = (rows.select("key", "site", hashes.alias("hashes"))
              .select("key", "site", F.xxhash64("hashes").alias("copy"), F.posexplode("hashes").alias("place", "line"))
              .where("line is not null").checkpoint())

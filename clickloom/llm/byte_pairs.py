@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 #: Cuts a text into words that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most pieces whose tokens are kept in a table.
-COMMON_PIECES = 1 << 19
+COMMON_PIECES = 1 << 18
 #: Pieces that a counting task holds before it forgets rare ones.
-_COUNTED = 1 << 21
+_COUNTED = 1 << 20
 #: A space between two others is part of a longer run, which only the pattern cuts right.
 _WIDE = re.compile(r"\s \s|\s \Z")
 _NONE = b"\xff" * 3

@@ -44,7 +44,7 @@ def valid(kind: str, value: str) -> bool:
     digits = _digits(value)
     if kind == "ip":
         parts = re.findall("[0-9]+", value)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts)
     if kind == "card":
         total = sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(reversed(digits)))
         return 12 <= len(digits) <= 19 and total % 10 == 0

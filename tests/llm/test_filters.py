@@ -47,8 +47,8 @@ def quality_of(spark, model, text):
 
 
 def test_boilerplate_goes_from_all_texts(spark):
-    notice, local = "All rights reserved.", "Only on two sites."
-    rows = [(i, f"site{i % 12}", f"{prose(i)}\n  {notice}\n\n{prose(i + 500)}", "x") for i in range(24)]
+    notice, local, ends = "All rights reserved.", "Only on two sites.", ["", "\t", "\r"]
+    rows = [(i, f"site{i % 12}", f"{prose(i)}\n  {notice}{ends[i % 3]}\n\r\n{prose(i + 500)}", "x") for i in range(24)]
     rows += [(50 + i, f"site{i}", f"{prose(50 + i)}\n{local}", "x") for i in range(2)]
     rows += [(60, "site1", notice, "x"), (61, None, None, "x"), (62, "site1", "", "x"), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, removed_lines string")
@@ -59,7 +59,7 @@ def test_boilerplate_goes_from_all_texts(spark):
     for r in got:
         before = next(x[2] for x in rows if x[0] == r.doc_id)
         if r.doc_id < 24:
-            assert r.text == before.replace(f"  {notice}\n", "") and r.removed_lines == 1
+            assert r.text == before.replace(f"  {notice}{ends[r.doc_id % 3]}\n", "") and r.removed_lines == 1
         elif r.doc_id == 60:
             assert r.text == "" and r.removed_lines == 1
         else:
@@ -160,6 +160,7 @@ def test_personal_data_patterns():
     found = [(kind, text[a:b]) for a, kind, b in personal_data.pattern_spans(text)]
     assert found == [("email", "a.b@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"),
                      ("phone", "+1 (555) 010-9999")]
+    assert personal_data.pattern_spans("1.2.3." + "0" * 5000) == [(0, "ip", 5006)]
 
 
 def test_tagger_adds_other_forms_and_keeps_patterns(spark):
