@@ -97,3 +97,29 @@ def test_batch_update_from_zero_is_gradient_sums(spark):
     assert st[0] == pytest.approx((-0.5, 0.75))
     assert st[3] == pytest.approx((-2.0, 1.0))
     assert st[4] == pytest.approx((0.5, 0.25))
+
+
+def test_rows_of_many_indices_follow_the_recurrence(spark):
+    r = random.Random(8)
+    rows = [(t, [0, *r.choices(range(900), k=3 * ftrl.WIDE)], r.random() < 0.3) for t in range(40)]
+    state = ftrl.sharded_training(rows_df(spark, rows), tempfile.mkdtemp(prefix="run-", dir="/tmp"), rounds=2, shards=1)
+    z, n = recurrence([(idx, float(y)) for _, idx, y in rows], passes=2)
+    got = {s.idx: (s.z, s.n) for s in state.collect()}
+    assert got.keys() == z.keys()
+    for i in z:
+        assert got[i] == pytest.approx((z[i], n[i]), rel=1e-9, abs=1e-12)
+
+
+def test_losses_of_every_pass(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(t, [0, 1 + t % 3], t % 3 == 0) for t in range(60)]
+    train = rows_df(spark, rows)
+    ftrl.sharded_training(train, work, rounds=3, shards=1)
+    losses = {row["pass"]: row.logloss for row in ftrl.logloss_by_pass(train, work, 3).collect()}
+    for done in (1, 2, 3):
+        z, n = recurrence([(idx, float(y)) for _, idx, y in rows], passes=done)
+        w = {i: 0.0 if abs(z[i]) <= P.l1 else (math.copysign(P.l1, z[i]) - z[i]) / ((P.beta + math.sqrt(n[i])) / P.alpha + P.l2) for i in z}
+        chance = [1 / (1 + math.exp(-sum(w[i] for i in idx))) for _, idx, _ in rows]
+        want = -sum(math.log(q if y else 1 - q) for q, (_, _, y) in zip(chance, rows)) / len(rows)
+        assert losses[done] == pytest.approx(want)
+    assert all(r.logloss is None for r in ftrl.logloss_by_pass(train.where("false"), work, 3).collect())

@@ -96,3 +96,19 @@ def test_unpack_list_positions(spark):
     df = spark.createDataFrame([(1, "5  7 9 "), (2, "")], "g long, items string")
     rows = sorted(tuple(r) for r in unpack_list(df, "items", item="ad_id").collect())
     assert rows == [(1, 5, 0), (1, 7, 1), (1, 9, 2)]
+
+
+def test_csv_import_sets_bad_lines_aside(spark, tmp_path):
+    # Invented export with deliberately broken lines.
+    (tmp_path / "in" / "promoted_content").mkdir(parents=True)
+    (tmp_path / "in" / "promoted_content" / "a.csv").write_text(
+        "ad_id,document_id,campaign_id,advertiser_id\n1,2,,4\n1,2,,4\n5,6\n7,8,9,10,11\n1,two,3,4\n2,3,4,5\n")
+    out = str(tmp_path / "out")
+    report = ingest.import_csv_tables(spark, str(tmp_path / "in"), out, ["promoted_content"])
+    assert {tuple(r) for r in report.collect()} == {
+        ("promoted_content", "ad_id", 3, 3, 0, 2), ("promoted_content", "document_id", 3, 3, 0, 2),
+        ("promoted_content", "campaign_id", 3, 3, 2, 1), ("promoted_content", "advertiser_id", 3, 3, 0, 2)}
+    loaded = spark.read.parquet(f"{out}/tables/promoted_content")
+    assert loaded.dtypes == [(c, "bigint") for c in loaded.columns]
+    bad = spark.read.parquet(f"{out}/quarantine/promoted_content").collect()
+    assert {(r.table, r.line) for r in bad} == {("promoted_content", x) for x in ("5,6", "7,8,9,10,11", "1,two,3,4")}
