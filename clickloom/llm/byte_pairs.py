@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 #: Cuts a text into words that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORDS = regex.compile(PATTERN)
 #: Most pieces whose tokens are kept in a table.
-COMMON_PIECES = 1 << 18
+COMMON_PIECES = 1 << 19
 #: Pieces that a counting task holds before it forgets rare ones.
-_COUNTED = 1 << 20
+_COUNTED = 1 << 21
 #: A space between two others is part of a longer run, which only the pattern cuts right.
 _WIDE = re.compile(r"\s \s|\s \Z")
 _NONE = b"\xff" * 3
@@ -99,15 +100,12 @@ def _merged(word: Column, table: Column, size: int) -> Column:
     """The token ids of one word, given as the ids of its bytes, by ranked merges. An id has three bytes."""
 
     def rank(left: Column, right: Column) -> Column:
-        def entry(*key: Column) -> Column:
-            return F.substring(table, (F.crc32(F.concat(*key)) % size).cast("int") * 9 + 1, F.lit(9))
+        def look(pair: Column, slot_of: Column, otherwise: Column) -> Column:
+            entry = F.substring(table, (F.crc32(slot_of) % size).cast("int") * 9 + 1, F.lit(9))
+            return _let(entry, lambda e: F.when(F.substring(e, 1, 6) == pair, F.substring(e, 7, 3)).otherwise(otherwise))
 
-        def found(entries: Column) -> Column:
-            fits = lambda e: F.substring(e, 1, 6) == F.concat(left, right)
-            return F.when(fits(entries["a"]), F.substring(entries["a"], 7, 3)).when(
-                fits(entries["b"]), F.substring(entries["b"], 7, 3)).otherwise(F.lit(_NONE))
-
-        return _let(F.struct(entry(left, right).alias("a"), entry(left, right, F.lit(_AGAIN)).alias("b")), found)
+        return _let(F.concat(left, right), lambda pair: look(
+            pair, pair, look(pair, F.concat(pair, F.lit(_AGAIN)), F.lit(_NONE))))
 
     def step(state: Column, _: Column) -> Column:
         ids, pairs = state["ids"], state["pairs"]
@@ -151,7 +149,7 @@ def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks
 
             def of_words(piece: str) -> bytes:
                 ids = []
-                for word in regex.findall(PATTERN, piece):
+                for word in _WORDS.findall(piece):
                     tokens = known.get(word[1:]) if word[0] == " " else None
                     if tokens is None:
                         data = word.encode()
