@@ -27,8 +27,10 @@ Q = 8
 SPAN = 100
 STEP = 50
 EDIT_RATE = 0.1
-#: Shorter items are common phrases rather than leaks, and are left out.
-MIN_LENGTH = 24
+#: Shorter items are common phrases, which only count as leaks if they are found letter by letter.
+INEXACT = 24
+#: Shared q-grams counted at once.
+HITS = 1 << 20
 #: Most benchmark bytes that one index holds; a larger benchmark gives several.
 BLOCK = 2_000_000
 GROUP = 1 << 18
@@ -76,7 +78,7 @@ class LeakIndex:
                 spans.append(data[start:start + SPAN])
         lengths = np.array([len(s) for s in spans], np.int64)
         # Never so many edits that the lemma asks for no shared q-gram.
-        edits = np.minimum((lengths * EDIT_RATE).astype(np.int64), (lengths - Q) // Q)
+        edits = np.minimum((lengths * EDIT_RATE).astype(np.int64), (lengths - Q) // Q) * (lengths >= INEXACT)
         grams = np.concatenate([_grams(s) for s in spans])
         counts = lengths - Q + 1
         order = np.argsort(grams, kind="stable")
@@ -89,14 +91,35 @@ class LeakIndex:
         return cls(np.array(items), padded, lengths, edits, grams[order],
                    np.repeat(np.arange(len(spans)), counts)[order], place[order], present)
 
-    def _hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each shared q-gram: its position in the text, the span and the position in the span."""
+    def _bands(self, data: np.ndarray, bounds: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Diagonal bands with enough shared q-grams: the text, the span and the first diagonal of each.
+
+        Repeated characters share q-grams with every place of a like span, so the pairs are counted
+        a bounded number at a time.
+        """
         grams = _grams(data)
         at = np.flatnonzero(self.present[_slot(grams)])
+        text = np.searchsorted(bounds, at, "right") - 1
+        whole = at + Q <= bounds[text + 1]
+        at, text = at[whole], text[whole]
         low = np.searchsorted(self.grams, grams[at], "left")
         many = np.searchsorted(self.grams, grams[at], "right") - low
-        entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-        return np.repeat(at, many), self.span_of[entry], self.place_of[entry]
+        total = np.cumsum(many)
+        bands = (int(np.diff(bounds).max(initial=0)) + SPAN) // half + 2
+        cuts = np.searchsorted(total, np.arange(0, int(many.sum()), HITS), "right")
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for first, last in zip(cuts, [*cuts[1:], len(at)]):
+            n = many[first:last]
+            entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[first:last], n)
+            diagonal = np.repeat(at[first:last] - bounds[text[first:last]], n) - self.place_of[entry]
+            key = (np.repeat(text[first:last], n) * len(self.lengths) + self.span_of[entry]) * bands + (diagonal + SPAN) // half + 1
+            new, more = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, more]), len(keys)).astype(np.int64)
+        span = keys // bands % len(self.lengths)
+        near = counts >= self.lengths[span] - Q + 1 - self.edits[span] * Q
+        keys, span = keys[near], span[near]
+        return keys // bands // len(self.lengths), span, (keys % bands - 1) * half - SPAN
 
     def _edits(self, data: np.ndarray, spans: np.ndarray, starts: np.ndarray, width: int
                ) -> tuple[np.ndarray, np.ndarray]:
@@ -117,20 +140,8 @@ class LeakIndex:
 
     def leaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of (text, item, first byte, last byte + 1, edits) over texts that lie in one buffer."""
-        at, span, place = self._hits(data)
-        text = np.searchsorted(bounds, at, "right") - 1
-        whole = at + Q <= bounds[text + 1]
-        at, span, place, text = at[whole], span[whole], place[whole], text[whole]
         half = int(self.edits.max(initial=0)) + 1
-        band = (at - place - bounds[text] + SPAN) // half
-        bands = int(band.max(initial=0)) + 2
-        key = (text * len(self.lengths) + span) * bands + band + 1
-        keys, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-        span = keys // bands % len(self.lengths)
-        near = counts >= self.lengths[span] - Q + 1 - self.edits[span] * Q
-        keys, span = keys[near], span[near]
-        text = keys // bands // len(self.lengths)
-        start = (keys % bands - 1) * half - SPAN
+        text, span, start = self._bands(data, bounds, half)
         found = []
         for one in np.unique(text):
             mine = text == one
@@ -174,14 +185,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     item that the text holds whole or in part; empty for clean, empty and missing texts.
 
     ``start`` and ``end`` span all parts found of an item, to within the edits allowed; ``edits``
-    is the most that any one part needed. Repeated documents are treated alike. Repeated and
+    is the most that any one part needed. Items under ``INEXACT`` bytes have to be found without
+    edits; those under ``Q`` bytes hold no q-gram and are never found. Repeated documents are treated alike. Repeated and
     missing items count once and not at all. The benchmark is a bounded set of queries: it is
     read into indexes of at most ``BLOCK`` bytes, each of which is sent to the workers.
     """
     id_type = benchmark.schema[item].dataType
     kind = id_type.simpleString()
     rows = (benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("body"))
-            .where(F.octet_length("body") >= MIN_LENGTH).dropDuplicates().orderBy("id", "body"))
+            .where(F.octet_length("body") >= Q).dropDuplicates().orderBy("id", "body"))
     blocks, size = [[]], 0
     for row in rows.toLocalIterator():
         if size > BLOCK:

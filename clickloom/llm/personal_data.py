@@ -12,8 +12,10 @@ are not read.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+#: Patterns of numbers. An address begins where its digits do, so that a long number is read once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: What may stand before the at sign of an e-mail address, and what has to follow it.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 WINDOW, STEP = 64, 32
 HIDDEN = 16
 SIGNS = 130
+#: Windows that the tagger reads at once.
+BATCH = 1_024
 #: Most labelled texts that the tagger learns from, and windows taken from them.
 SAMPLE, WINDOWS = 2_000, 6_000
 _TELLING = re.compile("[0-9@]")
@@ -51,12 +58,25 @@ def valid(kind: str, value: str) -> bool:
     return 9 <= len(digits) <= 15 if kind == "phone" else "@" in value
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of each e-mail address, read around its at sign."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
+
+
 def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of each valid match, by start and kind."""
     if not _TELLING.search(text):
         return []
-    found = [(m.start(), rank, m.end()) for rank, kind in enumerate(KINDS) if kind != "email" or "@" in text
-             for m in PATTERNS[kind].finditer(text) if valid(kind, m[0])]
+    found = [(start, KINDS.index("email"), end) for start, end in _emails(text)]
+    found += [(m.start(), KINDS.index(kind), m.end()) for kind, pattern in PATTERNS.items()
+              for m in pattern.finditer(text) if valid(kind, m[0])]
     return [(start, KINDS[rank], end) for start, rank, end in sorted(found)]
 
 
@@ -140,7 +160,8 @@ class Tagger:
         return np.concatenate([forward, backward[:, ::-1], ones], axis=2), saved, saved_back
 
     def emissions(self, signs: np.ndarray) -> np.ndarray:
-        return self._states(signs)[0] @ self.weights[4]
+        parts = [self._states(signs[at:at + BATCH])[0] @ self.weights[4] for at in range(0, len(signs), BATCH)]
+        return np.concatenate(parts)
 
     def gradients(self, signs: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean negative log likelihood of the windows' tags."""
@@ -192,7 +213,7 @@ class Tagger:
         stretches.sort(key=lambda s: s[2])
         signs = {row: _signs(texts[row]) for row, *_ in stretches}
         while stretches:
-            many = max(1, min(len(stretches), 1024 // stretches[0][2]))
+            many = max(1, min(len(stretches), BATCH // stretches[0][2]))
             while stretches[many - 1][2] > 2 * stretches[0][2]:
                 many -= 1
             group, stretches = stretches[:many], stretches[many:]
@@ -271,8 +292,12 @@ def corpus_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     Their labelled spans are those of the patterns, once as they stand and once with the numbers
     written in other ways, which is what teaches the tagger more than the patterns know.
     """
-    rows = (docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]") & (F.length("t") < 20_000))
-            .orderBy(F.xxhash64("t"), "t").limit(sample).collect())
+    texts = (docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]") & (F.length("t") < 20_000))
+             .withColumn("hash", F.xxhash64("t")))
+    # The sample is chosen by hashes alone, so that no more than its own texts leave the workers.
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = texts.where(F.col("hash") <= F.lit(chosen)).distinct().collect()
+    rows.sort(key=lambda row: (row.hash, row.t))
     random = np.random.default_rng(1)
     known = [(r.t, pattern_spans(r.t)) for r in rows]
     return train_tagger([*known, *(_rewritten(t, spans, random) for t, spans in known if spans)])
@@ -283,12 +308,13 @@ def all_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list, list]]:
     out = []
     for text, more in zip(texts, tagger.spans(texts)):
         base = pattern_spans(text)
+        starts, ends = [a for a, _, _ in base], [0, *accumulate((b for _, _, b in base), max)]
         added = []
         for start, kind, end in more:
             value = text[start:end]
             start, end = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
             inside = text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
-            if not inside and valid(kind, text[start:end]) and all(end <= a or start >= b for a, _, b in base):
+            if not inside and valid(kind, text[start:end]) and ends[bisect_left(starts, end)] <= start:
                 added.append((start, kind, end))
         out.append((base, added))
     return out

@@ -14,8 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes handled at once. A longer document is hashed in pieces cut between tokens;
-#: a token longer than this counts as several.
+#: Bytes handled at once. A longer document is hashed in pieces cut between tokens.
 PIECE = 1 << 20
 
 #: Most texts in a group, so that a text's position in it fits in 16 bits.
@@ -67,12 +66,30 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _first_end(data: np.ndarray, kinds: np.ndarray) -> int:
+    """Where the first token ends."""
+    for start in range(0, len(data), PIECE):
+        others = np.flatnonzero(kinds[data[start:start + PIECE]] != kinds[data[0]])
+        if len(others):
+            return start + int(others[0])
+    return len(data)
+
+
+def _long_token(data: np.ndarray, kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The hash of a token of any length; none for white space."""
+    total = np.zeros(1, np.uint64)
+    for start in range(0, len(data), PIECE):
+        part = values[data[start:start + PIECE]]
+        total += (part * _POWERS[:len(part)]).sum(keepdims=True) * np.uint64(pow(_STEP, start, 2**64))
+    return mixed(total * _INVERSES[:1])[:int(kinds[data[0]] != 0)]
+
+
 def _pieces(data: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
-    """Pieces of one long text, cut where a token ends if there is such a place."""
+    """Pieces of one long text, cut where a token ends. Only a piece that is a single token can be longer than others."""
     while len(data) > PIECE:
         kind = kinds[data[:PIECE + 1]]
         cuts = np.flatnonzero(kind[1:] != kind[:-1])
-        cut = int(cuts[-1]) + 1 if len(cuts) else PIECE
+        cut = int(cuts[-1]) + 1 if len(cuts) else _first_end(data, kinds)
         yield data[:cut]
         data = data[cut:]
     yield data
@@ -104,7 +121,8 @@ def token_hashes(column: pa.Array, kinds: np.ndarray = WORDS, values: np.ndarray
         end = min(end, row + GROUP_ROWS)
         part = data[bounds[row]:bounds[end]]
         if len(part) > PIECE:
-            hashes = [_hashed(p, np.array([0, len(p)]), kinds, values)[0] for p in _pieces(part, kinds)]
+            hashes = [_long_token(p, kinds, values) if len(p) > PIECE else
+                      _hashed(p, np.array([0, len(p)]), kinds, values)[0] for p in _pieces(part, kinds)]
             tokens = np.concatenate(hashes)
             yield row, tokens, np.array([0, len(tokens)])
         elif len(part):

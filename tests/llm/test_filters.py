@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -154,6 +157,45 @@ def test_short_passwords_are_candidates(spark):
     assert {r.doc_id for r in secrets.find_secrets(docs).collect()} == set(got)
 
 
+def test_short_items_count_letter_by_letter(spark):
+    bench = spark.createDataFrame([(1, "red kettle song"), (2, "so")], "item_id int, text string")
+    docs = spark.createDataFrame([(0, "They sang the Red kettle song."), (1, "They sang the red kettle sung.")],
+                                 "doc_id long, text string")
+    found = contamination.benchmark_leaks(docs, bench).orderBy("doc_id").collect()
+    assert [[(x.item, x.start, x.end) for x in r.leaks] for r in found] == [[(1, 14, 29)], []]
+
+
+def test_repeated_signs_are_compared_in_bounded_memory():
+    index = contamination.LeakIndex.build(["-" * 100, "a line of text and then" + "-" * 77])
+    text = np.frombuffer(b"-" * 50_000, np.uint8)
+    tracemalloc.start()
+    found = index.leaks(text, np.array([0, len(text)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found[:, 1]) == {0} and found[:, 2].min() == 0 and found[:, 3].max() == len(text)
+    assert peak < 200_000_000
+
+
+def test_pattern_spans_equal_the_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    r = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(r.choices(["a", "b-", "@", "@c.d", ".", "..", "_", " ", "+", "+1", "é", "(", "0", "1.2.", "256", "4242 4242"],
+                                 k=r.randint(0, 16)))
+        want = sorted((m.start(), personal_data.KINDS.index(kind), m.end()) for kind, pattern in plain.items()
+                      for m in re.finditer(pattern, text) if personal_data.valid(kind, m[0]))
+        assert personal_data.pattern_spans(text) == [(a, personal_data.KINDS[k], b) for a, k, b in want], text
+
+
+def test_very_long_numbers_and_addresses_are_read_once():
+    start = time.monotonic()
+    assert personal_data.pattern_spans("7" * 1_000_000) == []
+    assert personal_data.pattern_spans("x" * 1_000_000 + " @ " + "a@" * 300_000) == []
+    assert personal_data.pattern_spans("x" * 1_000_000 + "@y.z") == [(0, "email", 1_000_004)]
+    assert time.monotonic() - start < 10
+
+
 def test_personal_data_patterns():
     # Invented addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.255 and 10.0.0.256, 4111 1111 1111 1111, +1 (555) 010-9999."

@@ -9,11 +9,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from clickloom.llm import byte_pairs, components, fingerprints, language_model, near_duplicates
+from clickloom.llm import byte_pairs, components, fingerprints, language_model, near_duplicates, tokens
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -163,3 +164,16 @@ def test_likelihood_equals_the_formula(spark):
     empty = language_model.train_bigrams(spark.createDataFrame([], "text string"))
     score = spark.createDataFrame([("a",)], "text string").select(language_model.text_scores(empty).alias("s")).first().s
     assert score.n_known == 0 and math.isfinite(score.score)
+
+
+def test_words_of_any_length_are_one_token():
+    long, other = "ab" * (tokens.PIECE + 3), "ab" * (tokens.PIECE + 2) + "ac"
+    text = pa.array([f"one {long} two", f"{long}", f"{other}", "one two"])
+    found = [hashes.tolist() for _, hashes, _ in tokens.token_hashes(text)]
+    assert [len(hashes) for hashes in found] == [3, 1, 1, 2]
+    assert found[0][1] == found[1][0] != found[2][0]
+    assert [found[0][0], found[0][2]] == found[3]
+    # The same sum in one piece and in several.
+    word = np.frombuffer(b"abc" * 1000, np.uint8)
+    whole = tokens.token_hashes(pa.array(["abc" * 1000]), values=tokens.EXACT)
+    assert next(whole)[1] == tokens._long_token(word, tokens.WORDS, tokens.EXACT)
