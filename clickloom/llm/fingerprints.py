@@ -14,8 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A paragraph ends at a line end or after a sentence, once it has 40 characters, or at 200 characters.
-PARAGRAPH = r"(?s).{40,199}?[.!?\n]|.{1,200}"
+#: A paragraph ends at a line end or after a clause, once it has 20 characters, or at 200 characters.
+PARAGRAPH = r"(?s).{20,199}?[.!?,;:\n]|.{1,200}"
 SECTION = 16
 
 
@@ -44,26 +44,70 @@ def fingerprint(text: str | Column) -> Column:
     return F.when(text == "", F.sha2(F.lit(""), 256)).otherwise(_let(leaves, lambda x: _let(tree(x), printed)))
 
 
-def _paragraphs(print_: Column) -> Column:
-    """The paragraph hashes of a fingerprint, in order; none for an empty text."""
-    return F.regexp_extract_all(print_, F.lit(r"[:,]([0-9a-f]{8})"), F.lit(1))
+def _sections(print_: Column) -> Column:
+    """The sections of a fingerprint, in order; none for an empty text."""
+    parts = F.split(print_, ";")
+    return F.slice(parts, 2, F.size(parts))
+
+
+def _hash(section: Column) -> Column:
+    return F.substring(section, 1, 8)
+
+
+def _differing(one: Column, other: Column) -> Column:
+    """The (position, section) of ``one`` whose hash no section of ``other`` has."""
+    placed = F.transform(one, lambda section, i: F.struct(i.alias("at"), section.alias("section")))
+    return _let(F.array_except(F.transform(one, _hash), F.transform(other, _hash)),
+                lambda new: F.filter(placed, lambda x: F.array_contains(new, _hash(x["section"]))))
+
+
+def _size(sections: Column) -> Column:
+    """The number of paragraphs of sections, each printed as ``hash:hash,hash,...``."""
+    return F.aggregate(sections, F.lit(0), lambda n, section: n + F.floor(F.length(section) / 9).cast("int"))
+
+
+def _leaves(sections: Column) -> Column:
+    """The paragraph hashes of (position, section) pairs."""
+    return F.flatten(F.transform(sections, lambda x: F.split(F.substring(x["section"], 10, 9 * SECTION), ",")))
+
+
+def _descend(left: Column, right: Column, use) -> Column:
+    """``use`` of the sections in which two fingerprints differ, and of all sections of both."""
+    return _let(F.struct(_sections(left).alias("a"), _sections(right).alias("b")), lambda both: _let(
+        F.struct(_differing(both["a"], both["b"]).alias("a"), _differing(both["b"], both["a"]).alias("b")),
+        lambda apart: use(apart["a"], apart["b"], both["a"])))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share (0 to 1) of distinct paragraphs that two fingerprints have in common; 1 for equal roots."""
-    def share(sides: Column) -> Column:
-        a, b = F.array_distinct(sides[0]), F.array_distinct(sides[1])
-        return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    """The share (0 to 1) of paragraphs that two fingerprints have in common; 1 for equal roots.
+
+    Sections with equal hashes are the same throughout. Only the others are opened, and their
+    distinct paragraphs compared.
+    """
+    def share(a: Column, b: Column, sections: Column) -> Column:
+        same = _size(sections) - F.size(_leaves(a))
+        return _let(F.struct(same.alias("same"), F.array_distinct(_leaves(a)).alias("a"), F.array_distinct(_leaves(b)).alias("b")), lambda x: (
+            2 * (x["same"] + F.size(F.array_intersect(x["a"], x["b"]))) / (2 * x["same"] + F.size(x["a"]) + F.size(x["b"]))))
 
-    same = F.substring(left, 1, 64) == F.substring(right, 1, 64)
-    return F.when(same, 1.0).otherwise(_let(F.array(_paragraphs(left), _paragraphs(right)), share))
+    return F.when(F.substring(left, 1, 64) == F.substring(right, 1, 64), 1.0).otherwise(_descend(left, right, share))
+
+
+def changed_sections(old: Column, new: Column) -> Column:
+    """The 0-based positions of the sections of ``new`` that ``old`` does not have."""
+    return _let(F.struct(_sections(old).alias("old"), _sections(new).alias("new")),
+                lambda x: F.transform(_differing(x["new"], x["old"]), lambda section: section["at"]))
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:
-    """The 0-based positions of the paragraphs of ``new`` that ``old`` does not have."""
-    hashes = F.transform(_paragraphs(new), lambda leaf, i: F.struct(leaf.alias("leaf"), i.alias("at")))
-    missing = F.array_except(_paragraphs(new), _paragraphs(old))
-    return F.transform(F.filter(hashes, lambda x: F.array_contains(missing, x["leaf"])), lambda x: x["at"])
+    """The 0-based positions of the paragraphs of ``new`` that ``old`` does not have, looked for in changed sections."""
+    def places(a: Column, b: Column, _: Column) -> Column:
+        placed = F.flatten(F.transform(b, lambda x: F.transform(
+            F.split(F.substring(x["section"], 10, 9 * SECTION), ","),
+            lambda leaf, i: F.struct(leaf.alias("leaf"), (x["at"] * SECTION + i).alias("at")))))
+        return _let(F.array_except(_leaves(b), _leaves(a)), lambda new: F.transform(
+            F.filter(placed, lambda x: F.array_contains(new, x["leaf"])), lambda x: x["at"]))
+
+    return _descend(old, new, places)
 
 
 def with_next(rows: DataFrame, key: str, value: str, out: str) -> DataFrame:
@@ -101,7 +145,8 @@ def edit_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     """Fingerprints of each text and of an edited copy, and how alike they and their neighbours are.
 
     In the copy the last third of the text gives way to as many characters (or all) from the
-    beginning of the next document in descending order of the key.
+    beginning of the next document in descending order of the key. ``edited_sections`` has the
+    positions of the copy's sections that are new.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = with_next(rows, "key", "text", "next")
@@ -114,4 +159,5 @@ def edit_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                          fingerprint("next").alias("next"))
     return prints.select(F.col("key").alias(key), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+                         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+                         changed_sections(F.col("fingerprint"), F.col("edited_fingerprint")).alias("edited_sections"))

@@ -104,10 +104,12 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     frame = spark.createDataFrame([(text, text), (text, changed), (text, None), (None, "")], "a string, b string")
     prints = frame.select(fingerprints.fingerprint("a").alias("a"), fingerprints.fingerprint("b").alias("b"))
     got = prints.select((F.col("a") == F.col("b")).alias("same"), fingerprints.likeness(F.col("a"), F.col("b")).alias("near"),
-                        fingerprints.changed_paragraphs(F.col("a"), F.col("b")).alias("at")).collect()
+                        fingerprints.changed_paragraphs(F.col("a"), F.col("b")).alias("at"),
+                        fingerprints.changed_sections(F.col("a"), F.col("b")).alias("sections")).collect()
     assert [r.same for r in got] == [True, False, False, True]
     assert got[0].near == 1 and 0.9 < got[1].near < 1 and got[2].near == 0 and got[3].near == 1
     assert got[0]["at"] == [] and got[1]["at"] == [30]
+    assert [r.sections for r in got] == [[], [1], [], []]
 
 
 def test_next_document_in_descending_order(spark):
