@@ -61,6 +61,29 @@ def flag_visited(imps: DataFrame, views: DataFrame, out: str = "visited") -> Dat
             .withColumn(out, F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen"))
 
 
+def visit_timing(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS, out: str = "visit") -> DataFrame:
+    """When the user visited each impression's landing page: 'within_hour' of the display (or ``window_ms``),
+    'later', 'earlier' or 'never', the first that fits; 'unknown' without display or landing page.
+
+    Views are reduced to the first and last per key and window-long slot. A visit within the window is
+    then the last one of the impression's own slot or the first one of the next, so no impression is
+    paired with all views of its key.
+    """
+    keys = list(KEY)
+    slots = (views.groupBy(*keys, F.floor(F.col("timestamp") / window_ms).alias("_slot"))
+             .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")))
+    ever = slots.groupBy(*keys).agg(F.min("_first").alias("_earliest"), F.max("_last").alias("_latest"))
+    own = slots.select(*keys, "_slot", F.col("_last").alias("_own_last"))
+    after = slots.select(*keys, (F.col("_slot") - 1).alias("_slot"), F.col("_first").alias("_next_first"))
+    shown, end = F.col("shown"), F.col("shown") + window_ms
+    timing = (F.when(shown.isNull() | F.col("document_id").isNull(), "unknown")
+              .when((F.col("_own_last") > shown) | (F.col("_next_first") < end), "within_hour")
+              .when(F.col("_latest") >= end, "later").when(F.col("_earliest") <= shown, "earlier").otherwise("never"))
+    return (imps.withColumn("_slot", F.floor(shown / window_ms)).join(own, [*keys, "_slot"], "left")
+            .join(after, [*keys, "_slot"], "left").join(ever, keys, "left")
+            .withColumn(out, timing).select(*imps.columns, out))
+
+
 def visits_in_window(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS,
                      view_ts: str = "timestamp", carry: tuple[str, ...] = ()) -> DataFrame:
     """Interval join: every (impression, view) of the same key with shown < ts < shown + window.

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickloom.functions.columns import bounded_logloss, hash_index
+from clickloom.functions.columns import HOUR_MS, bounded_logloss, hash_index
 from clickloom.operators import ftrl, metrics, ranking, splits
 from clickloom.operators.impressions import cross_indices, impression_indices
 from clickloom.operators.impressions import impression_tokens as tokens_of
+from clickloom.operators.ordering import cumulative_offsets
+from clickloom.operators.timelines import sums_before
 from clickloom.session import scratch_path
 from clickloom.sources.csvio import read_csv, write_csv
 from clickloom.sources.tables import read_table
@@ -66,6 +68,54 @@ def token_hash_index(spark: SparkSession, root: str) -> DataFrame:
     return toks.select("token", hash_index(F.col("token")).alias("index"))
 
 
+def impression_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each impression's ad and user when it was shown, from strictly earlier training impressions.
+
+    Each count is a running total over the timeline of its key; no impression is paired with earlier ones.
+    """
+    train = _train(spark, root).groupBy(*KEYS).agg(F.max(F.col("clicked") == 1).cast("long").alias("clicked"))
+    test = read_table(spark, root, "clicks_test", KEYS).distinct()
+    imps = (train.select(F.lit("train").alias("split"), *KEYS, F.lit(1).cast("long").alias("shown"), "clicked")
+            .union(test.select(F.lit("test"), *KEYS, F.lit(0).cast("long"), F.lit(0).cast("long"))))
+    displays = read_table(spark, root, "display_events", ["display_id", "uuid", "timestamp"])
+    ads = read_table(spark, root, "promoted_content", ["ad_id", "advertiser_id"])
+    # Ads without an advertiser share a key, and get no count in the end.
+    rows = (imps.join(displays, "display_id").join(ads, "ad_id", "left")
+            .withColumn("advertiser", F.coalesce(F.col("advertiser_id").cast("string"), F.lit(""))))
+    counts = {"ad_shows": "shown", "ad_clicks": "clicked", "user_shows": "shown", "user_clicks": "clicked",
+              "user_ad_shows": "shown", "user_advertiser_clicks": "clicked"}
+    rows = rows.withColumns({name: F.col(event) for name, event in counts.items()})
+    for keys, values in ((["ad_id"], ["ad_shows", "ad_clicks"]), (["uuid"], ["user_shows", "user_clicks"]),
+                         (["uuid", "ad_id"], ["user_ad_shows"]), (["uuid", "advertiser"], ["user_advertiser_clicks"])):
+        rows = sums_before(rows, keys, "timestamp", values, HOUR_MS)
+    known = F.when(F.col("advertiser_id").isNotNull(), F.col("user_advertiser_clicks"))
+    rows = rows.withColumn("user_advertiser_clicks", known).select("split", *KEYS, *counts)
+    undated = imps.join(displays, "display_id", "left_anti").select("split", *KEYS)
+    return rows.unionByName(undated, allowMissingColumns=True)
+
+
+def time_ordered_training_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the hashed training impressions as text files in order of time, and return their lines with their places.
+
+    A line is ``clicked slot:count slot:count ...`` with slots from 1. The files under ``output``/lines,
+    read by name, give the lines from first to last. Impressions of unknown displays come last.
+    """
+    out = output or scratch_path(spark, "training_lines")
+    train = _train(spark, root)
+    bags = impression_indices(train.select(*KEYS), *_inputs(spark, root)[1:])
+    times = read_table(spark, root, "display_events", ["display_id", "timestamp"])
+    slots = F.transform(F.array_distinct("indices"), lambda index: F.concat_ws(
+        ":", index + 1, F.size(F.filter("indices", lambda other: other == index))))
+    rows = (train.join(bags, KEYS).join(times, "display_id", "left")
+            .select(F.coalesce(F.col("timestamp").cast("double"), F.lit(float("nan"))).alias("time"), *KEYS, "clicked",
+                    F.concat_ws(" ", "clicked", F.array_join(slots, " ")).alias("line")))
+    placed = cumulative_offsets(rows, ["time", *KEYS, "clicked"], out="seq")
+    placed.select("seq", *KEYS, "line").write.mode("overwrite").parquet(f"{out}/places")
+    lines = spark.read.parquet(f"{out}/places")
+    lines.repartitionByRange("seq").sortWithinPartitions("seq").select("line").write.mode("overwrite").text(f"{out}/lines")
+    return lines
+
+
 def persisted_features(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the featurised impressions once and read them back (lineage cut)."""
     out = output or scratch_path(spark, "impression_features")

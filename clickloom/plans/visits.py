@@ -156,3 +156,14 @@ def user_view_timelines(spark: SparkSession, root: str) -> DataFrame:
     tl = ranking.collect_ordered(_views(spark, root), ["uuid", "document_id"], "timestamp",
                                  out="timestamps")
     return tl.withColumn("views", F.size("timestamps").cast("bigint"))
+
+
+def visit_leak_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Training click rate by when the user visited the ad's landing page, which shows how much visits give away."""
+    train = (read_table(spark, root, "clicks_train", ["display_id", "ad_id", "clicked"])
+             .groupBy("display_id", "ad_id").agg(F.count("*").alias("shows"), F.sum("clicked").alias("clicks")))
+    displays = _displays(spark, root).withColumnRenamed("timestamp", "shown")
+    imps = train.join(displays, "display_id", "left").join(_ads(spark, root), "ad_id", "left")
+    return (attribution.visit_timing(imps, _views(spark, root)).groupBy("visit")
+            .agg(F.sum("shows").alias("shows"), F.sum("clicks").cast("long").alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("shows")))

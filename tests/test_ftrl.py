@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from clickloom.operators import ftrl
+from clickloom.plans import click_model
 
 P = ftrl.FtrlParams()
 
@@ -123,3 +124,10 @@ def test_losses_of_every_pass(spark):
         want = -sum(math.log(q if y else 1 - q) for q, (_, _, y) in zip(chance, rows)) / len(rows)
         assert losses[done] == pytest.approx(want)
     assert all(r.logloss is None for r in ftrl.logloss_by_pass(train.where("false"), work, 3).collect())
+
+
+def test_training_files_read_by_name_are_in_order(spark, odd, tmp_path):
+    lines = click_model.time_ordered_training_files(spark, odd, str(tmp_path)).orderBy("seq").collect()
+    files = sorted((tmp_path / "lines").glob("part-*"))
+    assert [line for file in files for line in file.read_text().splitlines()] == [r.line for r in lines]
+    assert [r.seq for r in lines] == list(range(len(lines)))
