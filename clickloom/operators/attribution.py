@@ -13,14 +13,16 @@ Scale notes:
   spread over its hours and only neighbouring hours are ever paired.
 * One-to-one matching is sequential within a key, but only inside "segments":
   stretches of a key's timeline separated by gaps no impression window spans.
-  Segments are found with windows partitioned by key and matched independently
-  in Arrow batches, so no key's whole history is handled as one unit.
+  Segments are found with windows partitioned by key. Each is sorted by Spark and
+  read as a stream that keeps open impressions only, so its length does not matter.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections import deque
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,60 +106,42 @@ def visits_in_window(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
             .drop("_b"))
 
 
-_MATCH_SCHEMA = "display_id bigint, ad_id bigint, view_ts bigint, failed boolean"
-
-
-def _match_segment(window_ms: int, mode: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_imp = pdf["_kind"].to_numpy() == 0
-        imps = pdf[is_imp].sort_values(["_t", "display_id", "ad_id"], kind="mergesort")
-        views = pdf[~is_imp].sort_values("_t", kind="mergesort")
-        vts = np.repeat(views["_t"].to_numpy(dtype=np.int64), views["_n"].to_numpy(dtype=np.int64))
-        shown = imps["_t"].to_numpy(dtype=np.int64)
-        disp = imps["display_id"].to_numpy(dtype=np.int64)
-        ad = imps["ad_id"].to_numpy(dtype=np.int64)
-        out_d, out_a, out_v = [], [], []
-        failed = False
-        if mode == "expire":
-            head = 0          # first impression not yet offered
-            queue: list[int] = []
-            qpos = 0          # open impressions are queue[qpos:], in shown order
-            for t in vts:
-                while head < len(shown) and shown[head] < t:
-                    queue.append(head)
-                    head += 1
-                while qpos < len(queue) and shown[queue[qpos]] + window_ms <= t:
-                    qpos += 1
-                if qpos < len(queue):
-                    k = queue[qpos]
-                    qpos += 1
-                    out_d.append(disp[k]); out_a.append(ad[k]); out_v.append(t)
-        else:
-            j = 0
-            for k in range(len(shown)):
-                s = shown[k]
-                hit = False
-                while j < len(vts):
-                    t = vts[j]
-                    j += 1
-                    if s < t < s + window_ms:
-                        out_d.append(disp[k]); out_a.append(ad[k]); out_v.append(t)
-                        hit = True
-                        break
-                if not hit:
-                    failed = len(shown) > 0
-                    break
-        res = pd.DataFrame({"display_id": pd.array(out_d, dtype="Int64"),
-                            "ad_id": pd.array(out_a, dtype="Int64"),
-                            "view_ts": pd.array(out_v, dtype="Int64"),
-                            "failed": False})
-        if failed:
-            res = pd.concat([res, pd.DataFrame({"display_id": pd.array([None], dtype="Int64"),
-                                                "ad_id": pd.array([None], dtype="Int64"),
-                                                "view_ts": pd.array([None], dtype="Int64"),
-                                                "failed": [True]})], ignore_index=True)
-        return res
-    return run
+_MATCH_SCHEMA = "uuid string, document_id bigint, _seg bigint, display_id bigint, ad_id bigint, view_ts bigint, failed boolean"
+
+
+def match_in_order(batches: Iterable[pa.RecordBatch], window_ms: int, mode: str) -> Iterator[pa.RecordBatch]:
+    """Match the views and impressions of segments that arrive one after the other, each in order of time.
+
+    Views come before impressions of the same time. Only impressions whose window is still open are kept,
+    so a segment can be of any length. In ``cursor`` mode an impression without a view ends its segment's
+    matching, and a row with ``failed`` says so.
+    """
+    schema = pa.schema([("uuid", pa.string()), *[(c, pa.int64()) for c in ("document_id", "_seg", "display_id", "ad_id", "view_ts")],
+                        ("failed", pa.bool_())])
+    waiting: deque[tuple[int, int, int]] = deque()
+    segment, failed = None, False
+    for batch in batches:
+        found = []
+        rows = zip(*[batch[c].to_pylist() for c in (*KEY, "_seg", "_kind", "_t", "_n", "display_id", "ad_id")])
+        for *key, kind, time, copies, display, ad in rows:
+            if key != segment:
+                if waiting and mode == "cursor":
+                    found.append((*segment, None, None, None, True))
+                waiting.clear()
+                segment, failed = key, False
+            while waiting and waiting[0][0] + window_ms <= time:
+                waiting.popleft()
+                if mode == "cursor":
+                    failed = True
+                    waiting.clear()
+                    found.append((*segment, None, None, None, True))
+            if kind == 0 and not failed:
+                waiting.append((time, display, ad))
+            elif kind == 1:
+                found += [(*segment, *waiting.popleft()[1:], time, False) for _ in range(min(copies, len(waiting)))]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+    if waiting and mode == "cursor":
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*segment, None, None, None, True)))], schema)
 
 
 def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS,
@@ -207,7 +191,9 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
     # A segment with one impression needs no matcher: every view in it lies in that
     # impression's window, so the earliest one is taken (or none, which in cursor
     # mode blocks later segments). Only segments with several impressions reach
-    # Python; the window below and the grouping share one partitioning by segment.
+    # Python, which reads them as a stream; the window below and the sort share one
+    # partitioning by segment.
+    seg = seg.repartition(*keys, "_seg")
     per_seg = Window.partitionBy(*keys, "_seg")
     seg = (seg.withColumn("_nimp", F.sum((F.col("_kind") == 0).cast("int")).over(per_seg))
            .withColumn("_first_view", F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(per_seg)))
@@ -216,9 +202,8 @@ def attribute_visits(imps: DataFrame, views: DataFrame, window_ms: int = HOUR_MS
                       F.col("_first_view").alias("view_ts"),
                       F.col("_first_view").isNull().alias("failed")))
     multi = (seg.where(F.col("_nimp") > 1).drop("_nimp", "_first_view")
-             .groupBy(*keys, "_seg")
-             .applyInPandas(_run_with_keys(_match_segment(window_ms, mode), keys),
-                            f"uuid string, document_id bigint, _seg bigint, {_MATCH_SCHEMA}"))
+             .sortWithinPartitions(*keys, "_seg", "_t", F.desc("_kind"), "display_id", "ad_id")
+             .mapInArrow(lambda batches: match_in_order(batches, window_ms, mode), _MATCH_SCHEMA))
     matched = single.unionByName(multi)
     if mode == "cursor":
         first_fail = (matched.where("failed").groupBy(*keys)
@@ -269,16 +254,6 @@ def _segments(events: DataFrame, keys: list[str], window_ms: int) -> DataFrame:
             .drop("_bk", "_end", "_start", "_last", "_prev_last"))
 
 
-def _run_with_keys(fn, keys):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        res = fn(pdf)
-        res.insert(0, "_seg", key[len(keys)])
-        for i, k in reversed(list(enumerate(keys))):
-            res.insert(0, k, key[i])
-        return res
-    return run
-
-
 def flag_attributed(imps: DataFrame, matches: DataFrame, out: str = "attributed") -> DataFrame:
     """Mark the impressions a one-to-one match used."""
     m = matches.select("display_id", "ad_id").distinct().withColumn("_m", F.lit(True))

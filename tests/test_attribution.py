@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from clickloom.operators import attribution
 from clickloom.operators.attribution import attribute_visits, visits_in_window
 from clickloom.plans import visits
 
@@ -128,3 +131,20 @@ def test_window_join_is_strict(spark):
                                 "uuid string, document_id long, timestamp long")
     got = sorted(r.view_ts for r in visits_in_window(idf, vdf).collect())
     assert key and got == [1001, 1001, 1000 + W - 1]
+
+
+@pytest.mark.parametrize("mode", ["expire", "cursor"])
+def test_long_segments_are_matched_as_they_arrive(mode):
+    """A made-up user who sees an ad and opens its page every ten seconds without end."""
+    def endless():
+        for n in itertools.count():
+            times = [t * 10_000 for t in range(n * 100, n * 100 + 100) for _ in range(2)]
+            kinds = [0, 1] * 100
+            ids = [t if kind == 0 else None for t, kind in zip(times, kinds)]
+            times = [t + kind for t, kind in zip(times, kinds)]
+            yield pa.RecordBatch.from_pydict({"uuid": ["u"] * 200, "document_id": [1] * 200, "_seg": [0] * 200, "_kind": kinds,
+                                              "_t": times, "_n": [1] * 200, "display_id": ids, "ad_id": ids})
+
+    found = attribution.match_in_order(endless(), 3_600_000, mode)
+    rows = [row for batch in itertools.islice(found, 50) for row in batch.to_pylist()]
+    assert [(r["display_id"], r["view_ts"]) for r in rows] == [(t * 10_000, t * 10_000 + 1) for t in range(5000)]
