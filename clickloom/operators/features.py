@@ -54,19 +54,19 @@ def from_long(long: DataFrame, key: str, cols: Sequence[str], value: str = "valu
                                    for c in cols])
 
 
-def collapse_rare(df: DataFrame, key: str, cols: Sequence[str], min_count: int = 2,
-                  other: int = RARE_SENTINEL) -> DataFrame:
-    """Replace values seen fewer than ``min_count`` times in their column by ``other``.
+def collapse_rare(df: DataFrame, key: str, cols: Sequence[str], other: int = RARE_SENTINEL) -> DataFrame:
+    """Replace values seen exactly once in their column by ``other``.
 
     Counts include every row (repeats too). Rows are expected to be identical per
-    key; the result has one row per key.
+    key; the result has one row per key. A value seen once names the only row that
+    has it, so counts are combined before the shuffle and common values, which may
+    fill most rows, are never joined.
     """
-    long = to_long(df, key, cols, "bigint")
-    rare = (long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") < min_count).select("column", "value", F.lit(True).alias("_rare")))
-    flagged = (long.join(rare, ["column", "value"], "left")
-               .withColumn("value", F.when(F.col("_rare"), F.lit(other)).otherwise(F.col("value"))))
-    return from_long(flagged, key, cols)
+    single = (to_long(df, key, cols, "bigint").where(F.col("value").isNotNull()).groupBy("column", "value")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias(key)).where(F.col("_n") == 1)
+              .groupBy(key).agg(F.collect_set("column").alias("_rare")))
+    values = [F.when(F.array_contains("_rare", c), F.lit(other)).otherwise(F.col(c)).cast("bigint").alias(c) for c in cols]
+    return df.select(key, *cols).dropDuplicates([key]).join(single, key, "left").select(key, *values)
 
 
 def level_slots(df: DataFrame, key: str, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
