@@ -131,3 +131,19 @@ def test_training_files_read_by_name_are_in_order(spark, odd, tmp_path):
     files = sorted((tmp_path / "lines").glob("part-*"))
     assert [line for file in files for line in file.read_text().splitlines()] == [r.line for r in lines]
     assert [r.seq for r in lines] == list(range(len(lines)))
+
+
+def test_shards_side_by_side_follow_the_recurrence_each(spark):
+    rows = [(idx, y) for _, idx, y in random_rows(5, 400)]
+    df = rows_df(spark, [(t, idx, y) for t, (idx, y) in enumerate(rows)])
+    shards = 3 * ftrl.LANES
+    of = {r.display_id: r.shard for r in df.selectExpr("display_id", f"pmod(xxhash64(7, display_id), {shards}) AS shard").collect()}
+    changes = {}
+    for shard in set(of.values()):
+        z, n = recurrence([row for i, row in enumerate(rows) if of[i // 3] == shard])
+        for i in z:
+            changes.setdefault(i, []).append((z[i], n[i]))
+    got = state_dict(ftrl.sharded_training(df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rounds=1, shards=shards))
+    assert got.keys() == changes.keys()
+    for i, seen in changes.items():
+        assert got[i] == pytest.approx(tuple(sum(part) / len(seen) for part in zip(*seen)), rel=1e-9, abs=1e-12)
