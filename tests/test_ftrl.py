@@ -147,3 +147,12 @@ def test_shards_side_by_side_follow_the_recurrence_each(spark):
     assert got.keys() == changes.keys()
     for i, seen in changes.items():
         assert got[i] == pytest.approx(tuple(sum(part) / len(seen) for part in zip(*seen)), rel=1e-9, abs=1e-12)
+
+
+def test_batch_update_moves_sums_and_no_index_rows(spark):
+    feats = spark.createDataFrame([(d, 1, [0, 1 + d % 5]) for d in range(3000)], "display_id long, ad_id long, indices array<int>")
+    labels = feats.selectExpr("display_id", "ad_id", "cast(display_id % 7 = 0 as tinyint) as clicked")
+    state = ftrl.batch_update(ftrl.batch_update(ftrl.empty_state(spark), feats, labels), feats, labels)
+    assert {r.idx for r in state.collect()} == {0, 1, 2, 3, 4, 5}
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan and "Window" not in plan
