@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import math
 import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import ftrl
+from clickloom.operators.impressions import cross_indices
 from clickloom.plans import click_model
 
 P = ftrl.FtrlParams()
@@ -156,3 +160,11 @@ def test_batch_update_moves_sums_and_no_index_rows(spark):
     assert {r.idx for r in state.collect()} == {0, 1, 2, 3, 4, 5}
     plan = state._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate explode" not in plan and "Window" not in plan
+
+
+def test_crosses_of_bags_of_any_size(spark):
+    bags = [[], [7], [3, 3], [1, 5, 900_000], [2, 4, 4, 9], None]
+    frame = spark.createDataFrame([(i, bag) for i, bag in enumerate(bags)], "i int, bag array<int>").coalesce(1)
+    index = lambda a, b: int(hashlib.md5(f"{a}_{b}".encode()).hexdigest()[:8], 16) % 2 ** 20
+    got = {r.i: r.crosses for r in frame.select("i", cross_indices(F.col("bag")).alias("crosses")).collect()}
+    assert got == {i: sorted(index(a, b) for a, b in itertools.combinations(bag or [], 2)) for i, bag in enumerate(bags)}
