@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import ftrl
-from clickloom.operators.impressions import cross_indices
+from clickloom.operators.impressions import cross_indices, impression_indices
 from clickloom.plans import click_model
+from clickloom.sources.tables import read_table
 
 P = ftrl.FtrlParams()
 
@@ -168,3 +169,13 @@ def test_crosses_of_bags_of_any_size(spark):
     index = lambda a, b: int(hashlib.md5(f"{a}_{b}".encode()).hexdigest()[:8], 16) % 2 ** 20
     got = {r.i: r.crosses for r in frame.select("i", cross_indices(F.col("bag")).alias("crosses")).collect()}
     assert got == {i: sorted(index(a, b) for a, b in itertools.combinations(bag or [], 2)) for i, bag in enumerate(bags)}
+
+
+def test_labels_go_along_with_their_impressions(spark, odd):
+    clicks, *sides = (read_table(spark, odd, name) for name in ("clicks_train", "promoted_content", "display_events", "documents_meta",
+                                                                "documents_topics", "documents_categories", "page_views"))
+    clicks = clicks.dropna(subset=["display_id", "ad_id"])
+    row = lambda r: (r.display_id, r.ad_id, r.clicked if r.clicked is not None else -1, r.indices)
+    carried = impression_indices(clicks, *sides, carry=("clicked",))
+    joined = clicks.join(impression_indices(clicks, *sides), ["display_id", "ad_id"])
+    assert sorted(map(row, carried.collect())) == sorted(map(row, joined.collect()))
