@@ -156,13 +156,16 @@ def _held(modulus: int = 10):
 
 def holdout_logloss(spark: SparkSession, root: str) -> DataFrame:
     """Mean bounded log loss on held-out displays of a one-batch model trained on the others."""
-    feats = persisted_features(spark, root)
     clicks = _train(spark, root)
-    state = ftrl.batch_update(ftrl.empty_state(spark), feats, clicks.where(~_held()), PARAMS)
-    w = ftrl.weights(state, PARAMS)
-    held = clicks.where(_held())
-    scored = held.join(ftrl.score(feats.where(_held()).join(held.select(*KEYS).distinct(), KEYS, "left_semi"), w)
-                       .select(*KEYS, "p"), KEYS, "left")
+    # Test impressions have no training rows. The counts are stored with the features, which then need no join.
+    rows = (clicks.select(*KEYS, F.lit(1).alias("_M"), F.when(F.col("clicked") == 1, 1).otherwise(0).alias("_C"))
+            .union(read_table(spark, root, "clicks_test", KEYS).select(*KEYS, F.lit(0), F.lit(0))))
+    counts = rows.dropna(subset=KEYS).groupBy(*KEYS).agg(F.sum("_M").alias("_M"), F.sum("_C").alias("_C"))
+    path = scratch_path(spark, "impression_features")
+    impression_indices(counts, *_inputs(spark, root)[1:], carry=("_M", "_C")).write.mode("overwrite").parquet(path)
+    feats = spark.read.parquet(path).where("_M > 0")
+    w = ftrl.weights(ftrl.counted_batch_update(ftrl.empty_state(spark), feats.where(~_held()), PARAMS), PARAMS)
+    scored = clicks.where(_held()).join(ftrl.score(feats.where(_held()), w), KEYS, "left")
     return metrics.mean_logloss(scored.fillna(0.5, ["p"]), "p", "clicked")
 
 
