@@ -179,8 +179,8 @@ def online_ftrl_microbatches(spark: SparkSession, root: str, work: str | None =
         if _exists(spark, f"{path}/_SUCCESS"):
             return
         prev = _latest_state(spark, work, before=batch_id)
-        feats = impression_indices(batch.select("display_id", "ad_id"), *sides, views)
-        new = ftrl.batch_update(prev, feats, batch.select("display_id", "ad_id", "clicked"), params)
+        bags = impression_indices(ftrl.label_counts(batch), *sides, views, carry=("_M", "_C"))
+        new = ftrl.counted_batch_update(prev, bags, params)
         new.write.mode("overwrite").parquet(path)
 
     src = _source(spark, root, "clicks_train", max_files_per_trigger)
