@@ -16,6 +16,8 @@ for old hours is eventually dropped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,24 @@ def _source(spark, root, name, max_files):
     return stream_source(spark, table_path(root, name), SCHEMAS[name], max_files)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, so that it is not bounded by the executors' heap."""
+    settings = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+                # Counting the rows would look up each key before it is written.
+                "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -109,32 +129,39 @@ def stream_ad_click_stats(spark: SparkSession, root: str, work: str | None = Non
 
 def stream_hour_visit_pairs(spark: SparkSession, root: str, work: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            display_lateness: str = "49 hours",
-                            view_lateness: str = "73 hours") -> DataFrame:
+                            display_lateness: str = "361 hours",
+                            view_lateness: str = "361 hours") -> DataFrame:
     """Stream-stream interval join: views of a display's page by its user within the next hour.
 
-    Displays may be two days late and views three; the watermarks allow an hour more, as a
+    Rows of either table may be 15 days late; the watermarks allow an hour more, as a
     row right on a watermark already counts as late. Both sides carry one, and the time-range condition on the event-time
     columns lets Spark drop join state older than the hour plus the lateness.
     The exact strict bounds are applied on the millisecond offsets.
+
+    A display is stored for its own hour and the next, and a view for its own. So a row is compared with
+    views of neighbouring hours alone, however often a user comes back to a page.
     """
     work = work or scratch_path(spark, "stream_hour_visit_pairs")
+    hour = lambda time: F.floor(F.col(time) / HOUR_MS)
     d = (_source(spark, root, "display_events", max_files_per_trigger)
          .select("display_id", F.col("uuid").alias("d_uuid"),
                  F.col("document_id").alias("d_doc"), F.col("timestamp").alias("shown"))
-         .withColumn("d_ts", offset_to_timestamp("shown")).withWatermark("d_ts", display_lateness))
+         .withColumn("d_ts", offset_to_timestamp("shown")).withWatermark("d_ts", display_lateness)
+         .withColumn("d_hour", F.explode(F.array(hour("shown"), hour("shown") + 1))))
     v = (_source(spark, root, "page_views", max_files_per_trigger)
          .select(F.col("uuid").alias("v_uuid"), F.col("document_id").alias("v_doc"),
                  F.col("timestamp").alias("view_ts"))
-         .withColumn("v_ts", offset_to_timestamp("view_ts")).withWatermark("v_ts", view_lateness))
-    cond = ((F.col("d_uuid") == F.col("v_uuid")) & (F.col("d_doc") == F.col("v_doc"))
+         .withColumn("v_ts", offset_to_timestamp("view_ts")).withWatermark("v_ts", view_lateness)
+         .withColumn("v_hour", hour("view_ts")))
+    cond = ((F.col("d_uuid") == F.col("v_uuid")) & (F.col("d_doc") == F.col("v_doc")) & (F.col("d_hour") == F.col("v_hour"))
             & (F.col("v_ts") >= F.col("d_ts"))
             & (F.col("v_ts") <= F.col("d_ts") + F.expr("INTERVAL 1 HOUR"))
             & (F.col("view_ts") > F.col("shown")) & (F.col("view_ts") < F.col("shown") + HOUR_MS))
     pairs = d.join(v, cond, "inner").select("display_id", "view_ts")
-    q = (pairs.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-         .start(f"{work}/pairs"))
+    with _state_on_disk(spark):
+        q = (pairs.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+             .start(f"{work}/pairs"))
     _run(q)
     return spark.read.parquet(f"{work}/pairs").select("display_id", "view_ts")
 

@@ -71,7 +71,7 @@ def test_page_view_dedupe(spark, request, which, kw):
     assert spark_rows(got)[1] == spark_rows(want)[1]
 
 
-@pytest.mark.parametrize("which,kw", [("sf001", {}),
+@pytest.mark.parametrize("which,kw", [("sf001", {}), ("odd", {}),
                                      ("odd", {"display_lateness": "20 days", "view_lateness": "20 days"})])
 def test_hour_visit_pairs(spark, request, which, kw):
     odd = request.getfixturevalue(which)
