@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickloom.operators import ftrl
 from clickloom.operators.impressions import cross_indices, impression_indices
 from clickloom.plans import click_model
-from clickloom.sources.tables import read_table
 
 P = ftrl.FtrlParams()
 
@@ -171,11 +170,18 @@ def test_crosses_of_bags_of_any_size(spark):
     assert got == {i: sorted(index(a, b) for a, b in itertools.combinations(bag or [], 2)) for i, bag in enumerate(bags)}
 
 
-def test_labels_go_along_with_their_impressions(spark, odd):
-    clicks, *sides = (read_table(spark, odd, name) for name in ("clicks_train", "promoted_content", "display_events", "documents_meta",
-                                                                "documents_topics", "documents_categories", "page_views"))
-    clicks = clicks.dropna(subset=["display_id", "ad_id"])
-    row = lambda r: (r.display_id, r.ad_id, r.clicked if r.clicked is not None else -1, r.indices)
+def test_labels_go_along_with_their_impressions(spark):
+    clicks = spark.createDataFrame([(1, 1, 1), (1, 1, 0), (1, 2, 0), (2, 1, 1), (9, 9, 0)], "display_id long, ad_id long, clicked int")
+    sides = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(1, 10, 5, 6), (2, 20, 5, None)], "ad_id long, document_id long, campaign_id long, advertiser_id long"),
+        ([(1, "a", 30, "1", "US>CA>803"), (2, "b", 30, None, None)],
+         "display_id long, uuid string, document_id long, platform string, geo_location string"),
+        ([(10, 3, 4)], "document_id long, source_id long, publisher_id long"),
+        ([(10, 7, 0.9), (20, 8, 0.1)], "document_id long, topic_id long, confidence_level double"),
+        ([(10, 9, 0.8)], "document_id long, category_id long, confidence_level double"),
+        ([("a", 10), ("a", 10)], "uuid string, document_id long"))]
+    row = lambda r: (r.display_id, r.ad_id, r.clicked, r.indices)
     carried = impression_indices(clicks, *sides, carry=("clicked",))
     joined = clicks.join(impression_indices(clicks, *sides), ["display_id", "ad_id"])
     assert sorted(map(row, carried.collect())) == sorted(map(row, joined.collect()))
+    assert carried.count() == 5
