@@ -16,12 +16,15 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections import Counter
+from array import array
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 #: Most pieces whose tokens are kept in a table.
 COMMON_PIECES = 1 << 19
-#: Pieces that a counting task holds before it forgets rare ones.
-_COUNTED = 1 << 21
+#: Texts that are split at once.
+_ROWS = 2000
 #: A space between two others is part of a longer run, which only the pattern cuts right.
 _WIDE = re.compile(r"\s \s|\s \Z")
 _NONE = b"\xff" * 3
@@ -97,7 +100,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _merged(word: Column, table: Column, size: int) -> Column:
-    """The token ids of one word, given as the ids of its bytes, by ranked merges. An id has three bytes."""
+    """The token ids of one word by ranked merges. The word is given as the ids of its bytes, followed by the ranks of their pairs.
+
+    An id or rank has three bytes.
+    """
 
     def rank(left: Column, right: Column) -> Column:
         def look(pair: Column, slot_of: Column, otherwise: Column) -> Column:
@@ -123,10 +129,13 @@ def _merged(word: Column, table: Column, size: int) -> Column:
         return _let(F.array_min(pairs), lambda least: F.when(
             least < F.lit(_NONE), _let(F.array_position(pairs, least).cast("int"), joined)).otherwise(state))
 
-    places = F.sequence(F.lit(1), (F.length(word) / 3).cast("int") - 1)
-    pairs = F.transform(places, lambda at: rank(F.substring(word, at * 3 - 2, F.lit(3)), F.substring(word, at * 3 + 1, F.lit(3))))
-    folded = F.aggregate(places, F.struct(word.alias("ids"), pairs.alias("pairs")), step, lambda state: state["ids"])
-    return F.when(F.length(word) > 3, folded).otherwise(word)
+    def folded(many: Column) -> Column:
+        places = F.sequence(F.lit(1), many - 1)
+        pairs = F.transform(places, lambda at: F.substring(word, (many + at) * 3 - 2, F.lit(3)))
+        start = F.struct(F.substring(word, F.lit(1), many * 3).alias("ids"), pairs.alias("pairs"))
+        return F.aggregate(places, start, step, lambda state: state["ids"])
+
+    return F.when(F.length(word) > 3, _let(((F.length(word) + 3) / 6).cast("int"), folded)).otherwise(word)
 
 
 def _word_tokens(words: Column, table: bytes) -> Column:
@@ -134,44 +143,96 @@ def _word_tokens(words: Column, table: bytes) -> Column:
     return F.transform(F.array(F.lit(table)), lambda ranks: F.transform(words, lambda word: _merged(word, ranks, len(table) // 9)))[0]
 
 
-def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks: bytes,
-             known: dict[str, bytes]) -> DataFrame:
+@dataclass
+class PieceTable:
+    """Pieces between spaces and the token ids of each with the space before it.
+
+    The ids lie one after the other, so that a task's copy of the table is a few arrays and no object for each piece.
+    """
+
+    pieces: pa.Array
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: pa.Array, ids: pa.Array) -> PieceTable:
+        """A table of ``pieces`` with their ``ids`` as little-endian 32-bit integers."""
+        sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+        return cls(pieces, np.frombuffer(b"".join(ids.to_pylist()), "<i4"), sizes)
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each piece in the table, or -1."""
+        return pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks: bytes, known: PieceTable) -> DataFrame:
     """``docs`` with the ids of each text; ``known`` has those of pieces that follow a space."""
     of_piece = vocabulary.by_piece()
     byte_ids = [_id(of_piece[bytes([b])]) for b in range(256)]
+    pair_ranks = [_NONE if (rank := of_piece.get(bytes(pair))) is None else _id(rank) for pair in product(range(256), repeat=2)]
+
+    def unfolded(word: bytes) -> bytes:
+        return b"".join([*map(byte_ids.__getitem__, word), *(pair_ranks[a << 8 | b] for a, b in pairwise(word))])
+
+    def split_rows(texts: pa.Array) -> pa.Array:
+        split_texts = pc.split_pattern(texts, " ")
+        pieces, bounds = split_texts.flatten(), split_texts.offsets.to_numpy()
+        entry = known.find(pieces)
+        # No space goes before a text's first piece. In a text with wide space it stands for the whole text.
+        entry[bounds[:-1]] = -1
+        wide = {row: body for row, body in enumerate(texts.to_pylist()) if _WIDE.search(body)}
+        nothing = len(known.sizes)
+        for row in wide:
+            entry[bounds[row] + 1:bounds[row + 1]] = nothing
+
+        # The words of all other pieces, numbered as they are met.
+        others = np.flatnonzero(entry < 0)
+        owner = np.searchsorted(bounds, others, "right") - 1
+        numbers, counts, seen = array("i"), [0], defaultdict(count().__next__)
+        for row, first, piece in zip(owner.tolist(), (others == bounds[owner]).tolist(), pieces.take(pa.array(others)).to_pylist()):
+            numbers.extend(map(seen.__getitem__, _WORDS.findall(wide.get(row, piece) if first else f" {piece}")))
+            counts.append(len(numbers))
+        numbers, counts = np.frombuffer(numbers, np.int32).astype(np.int64), np.array(counts)
+        words = [word.encode() for word in seen]
+        rank = np.array([of_piece.get(word, -1) for word in words], np.int64)
+        run = known.find(pa.array([word[1:] if word[0] == " " else None for word in seen], pa.string()))
+        run[rank >= 0] = -1
+
+        # Words that are neither in the vocabulary nor in the table are numbered in each text.
+        value, run = rank[numbers], run[numbers]
+        unknown = np.flatnonzero((value < 0) & (run < 0))
+        of = np.repeat(owner, np.diff(counts))[unknown]
+        distinct, which = np.unique(of * len(words) + numbers[unknown], return_inverse=True)
+        word_bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) * len(words))
+        value[unknown] = word_bounds[of] - which - 1
+        left = [words[n] for n in (distinct % max(len(words), 1)).tolist()]
+
+        starts = np.cumsum(known.sizes) - known.sizes
+        tabled = run >= 0
+        sizes, begins = np.ones(len(run), np.int64), len(known.ids) + np.arange(len(run))
+        sizes[tabled], begins[tabled] = known.sizes[run[tabled]], starts[run[tabled]]
+        ids = np.concatenate([known.ids, _runs(np.concatenate([known.ids, value.astype(np.int32)]), begins, sizes)])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[counts]
+        entry[others] = nothing + 1 + np.arange(len(others))
+        starts = np.concatenate([starts, [0], len(known.ids) + ends[:-1]])
+        sizes = np.concatenate([known.sizes, [0], np.diff(ends)])[entry]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        tokens = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((ends * 4).astype(np.int32)),
+                                                                 pa.py_buffer(_runs(ids, starts[entry], sizes))])
+        return pa.StructArray.from_arrays([tokens, pa.ListArray.from_arrays(
+            pa.array(word_bounds, pa.int32()), pa.array(map(unfolded, left), pa.binary()))], ["ids", "words"])
 
     @F.arrow_udf("struct<ids:binary,words:array<binary>>")
     def split(column: pa.Array) -> pa.Array:
-        """Token ids of known words; -1 - n stands for the text's n-th other word, which is given by its bytes."""
-        all_ids, all_words, sizes = [], [], [0]
-        for body in column.to_pylist():
-            words: dict[bytes, bytes] = {}
-
-            def of_words(piece: str) -> bytes:
-                ids = []
-                for word in _WORDS.findall(piece):
-                    tokens = known.get(word[1:]) if word[0] == " " else None
-                    if tokens is None:
-                        data = word.encode()
-                        rank = of_piece.get(data)
-                        tokens = words.setdefault(data, (-1 - len(words)).to_bytes(4, "little", signed=True)) if (
-                            rank is None) else rank.to_bytes(4, "little")
-                    ids.append(tokens)
-                return b"".join(ids)
-
-            if not body or _WIDE.search(body):
-                all_ids.append(of_words(body or ""))
-            else:
-                first, *pieces = body.split(" ")
-                ids = list(map(known.get, pieces))
-                if None in ids:
-                    ids = [of_words(f" {piece}") if found is None else found for piece, found in zip(pieces, ids)]
-                all_ids.append(of_words(first) + b"".join(ids))
-            all_words += words
-            sizes.append(len(all_words))
-        words = pa.array([b"".join(map(byte_ids.__getitem__, word)) for word in all_words], pa.binary())
-        return pa.StructArray.from_arrays(
-            [pa.array(all_ids, pa.binary()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), words)], ["ids", "words"])
+        """Token ids of known words; -1 - n stands for the text's n-th other word, which is given unfolded."""
+        texts = pc.fill_null(column, "")
+        return pa.concat_arrays([split_rows(texts.slice(row, _ROWS)) for row in range(0, max(len(texts), 1), _ROWS)])
 
     @F.arrow_udf("binary")
     def fill(ids: pa.Array, others: pa.Array) -> pa.Array:
@@ -204,21 +265,16 @@ def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks
 
 
 def _common_pieces(docs: DataFrame, text: str, most: int) -> DataFrame:
-    """Up to ``most`` of the most frequent pieces that follow a space."""
+    """Up to ``most`` of the most frequent pieces between spaces. Those found once in a batch of texts do not count."""
 
-    def count(batches):
-        counts: Counter[str] = Counter()
+    def counted(batches):
         for batch in batches:
-            for body in batch.column(0).to_pylist():
-                counts.update((body or "").split(" ")[1:])
-                if len(counts) > _COUNTED:
-                    counts = Counter(dict(counts.most_common(_COUNTED // 4)))
-        top = [(piece, n) for piece, n in counts.most_common(most) if n > 1]
-        for start in range(0, len(top), 10_000):
-            pieces, numbers = zip(*top[start:start + 10_000])
-            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())], ["piece", "n"])
-
-    return (docs.select(text).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+            counts = pc.split_pattern(pc.fill_null(batch.column(0), ""), " ").flatten().value_counts()
+            counts = counts.filter(pc.greater(counts.field("counts"), 1))
+            for start in range(0, len(counts), 10_000):
+                yield pa.RecordBatch.from_arrays(counts.slice(start, 10_000).flatten(), ["piece", "n"])
+
+    return (docs.select(text).mapInArrow(counted, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "piece").limit(most).select("piece", F.concat(F.lit(" "), "piece").alias("text")))
 
 
@@ -230,18 +286,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str
     """
     ranks = vocabulary.pair_table()
     pieces = _common_pieces(docs, text, common_pieces).repartition("piece")
-    table = _encoded(pieces, "text", "ids", vocabulary, ranks, {}).select("piece", "ids").toArrow()
-    known = dict(zip(table["piece"].to_pylist(), table["ids"].to_pylist()))
+    none = PieceTable.of(pa.array([], pa.string()), pa.array([], pa.binary()))
+    table = _encoded(pieces, "text", "ids", vocabulary, ranks, none).select("piece", "ids").toArrow()
+    known = PieceTable.of(*(pa.concat_arrays(table[name].chunks or [pa.array([], kind)])
+                            for name, kind in (("piece", pa.string()), ("ids", pa.binary()))))
     return _encoded(docs, text, out, vocabulary, ranks, known)
 
 
 def decode(tokens: str | Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for, by joining their pieces."""
-    pieces = vocabulary.pieces
+    pieces = pa.array(vocabulary.pieces, pa.large_binary())
+
+    def text(ids: bytes | None) -> bytes:
+        # Arrow lays the taken pieces one after the other.
+        _, ends, data = pieces.take(pa.array(np.frombuffer(ids or b"", "<u4"))).buffers()
+        return data.to_pybytes()[:np.frombuffer(ends, np.int64)[len(ids) // 4]] if ids else b""
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                         for ids in column.to_pylist()], pa.binary())
+        return pa.array(map(text, column.to_pylist()), pa.binary())
 
     return joined(tokens)

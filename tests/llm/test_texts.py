@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +100,24 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, common):
         assert bytes(row.back).decode() == text
 
 
+def test_a_task_holds_no_object_for_each_common_piece():
+    pieces = [f"piece{i}" for i in range(50_000)]
+    sent = pickle.dumps(byte_pairs.PieceTable.of(pa.array(pieces), pa.array([bytes(8)] * len(pieces), pa.binary())))
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    table = pickle.loads(sent)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 50 * len(pieces)
+    assert table.find(pa.array(["piece7", "other", None, "piece0"])).tolist() == [7, -1, -1, 0]
+
+
+def test_no_documents_have_no_tokens(spark):
+    vocabulary = ranks()
+    encoded = byte_pairs.encode(spark.createDataFrame([], "text string"), vocabulary)
+    assert encoded.withColumn("back", byte_pairs.decode("tokens", vocabulary)).collect() == []
+
+
 def test_fingerprints_tell_equality_and_locate_edits(spark):
     text = ". ".join(" ".join(words(i, 12)) for i in range(60)) + "."
     changed = text.replace(" ".join(words(30, 12)), "something else entirely that is long enough to stand alone")
