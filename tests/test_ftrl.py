@@ -153,6 +153,14 @@ def test_shards_side_by_side_follow_the_recurrence_each(spark):
         assert got[i] == pytest.approx(tuple(sum(part) / len(seen) for part in zip(*seen)), rel=1e-9, abs=1e-12)
 
 
+def test_changes_of_a_pass_are_added_without_a_join(spark):
+    state = spark.createDataFrame([(1, 0.5, 2.0), (2, -1.0, 4.0)], ftrl.STATE_SCHEMA)
+    changes = spark.createDataFrame([(2, 3.0, 1.0, 2), (2, 1.0, 2.0, 1), (7, -0.5, 0.25, 1)], f"{ftrl.STATE_SCHEMA}, shards long")
+    mixed = ftrl.mix_changes(state, changes)
+    assert state_dict(mixed) == {1: (0.5, 2.0), 2: (pytest.approx(-1 + 4 / 3), 5.0), 7: (-0.5, 0.25)}
+    assert "Join" not in mixed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_batch_update_moves_sums_and_no_index_rows(spark):
     feats = spark.createDataFrame([(d, 1, [0, 1 + d % 5]) for d in range(3000)], "display_id long, ad_id long, indices array<int>")
     labels = feats.selectExpr("display_id", "ad_id", "cast(display_id % 7 = 0 as tinyint) as clicked")
