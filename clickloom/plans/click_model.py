@@ -134,7 +134,8 @@ def ftrl_batch_update(spark: SparkSession, root: str, feats: DataFrame | None =
     if feats is not None:
         return ftrl.batch_update(ftrl.empty_state(spark), feats, clicks, PARAMS)
     # The counts go along with the impressions, so that no finished bag is moved to meet them.
-    bags = impression_indices(ftrl.label_counts(clicks), *_inputs(spark, root)[1:], carry=("_M", "_C"))
+    # Partitioned by display, they share one shuffle with the lookup of the user.
+    bags = impression_indices(ftrl.label_counts(clicks.repartition("display_id")), *_inputs(spark, root)[1:], carry=("_M", "_C"))
     return ftrl.counted_batch_update(ftrl.empty_state(spark), bags, PARAMS)
 
 
@@ -161,7 +162,7 @@ def holdout_logloss(spark: SparkSession, root: str) -> DataFrame:
     # Test impressions have no training rows. The counts are stored with the features, which then need no join.
     rows = (clicks.select(*KEYS, F.lit(1).alias("_M"), F.when(F.col("clicked") == 1, 1).otherwise(0).alias("_C"))
             .union(read_table(spark, root, "clicks_test", KEYS).select(*KEYS, F.lit(0), F.lit(0))))
-    counts = rows.dropna(subset=KEYS).groupBy(*KEYS).agg(F.sum("_M").alias("_M"), F.sum("_C").alias("_C"))
+    counts = rows.dropna(subset=KEYS).repartition("display_id").groupBy(*KEYS).agg(F.sum("_M").alias("_M"), F.sum("_C").alias("_C"))
     path = scratch_path(spark, "impression_features")
     impression_indices(counts, *_inputs(spark, root)[1:], carry=("_M", "_C")).write.mode("overwrite").parquet(path)
     feats = spark.read.parquet(path).where("_M > 0")

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import re
 import tempfile
 
 import pytest
@@ -193,3 +194,28 @@ def test_labels_go_along_with_their_impressions(spark):
     joined = clicks.join(impression_indices(clicks, *sides), ["display_id", "ad_id"])
     assert sorted(map(row, carried.collect())) == sorted(map(row, joined.collect()))
     assert carried.count() == 5
+
+
+def test_counts_and_users_of_impressions_share_a_shuffle(spark, tmp_path):
+    tables = {
+        "clicks_train": ([(1, 1, 1), (1, 1, 0), (2, 1, 0)], "display_id long, ad_id long, clicked int"),
+        "clicks_test": ([(2, 1)], "display_id long, ad_id long"),
+        "promoted_content": ([(1, 10, 5, 6)], "ad_id long, document_id long, campaign_id long, advertiser_id long"),
+        "display_events": ([(1, "a", 30, "1", "US>CA>803", 5), (2, "b", 30, "2", None, 6)],
+                           "display_id long, uuid string, document_id long, platform string, geo_location string, timestamp long"),
+        "documents_meta": ([(10, 3, 4)], "document_id long, source_id long, publisher_id long"),
+        "documents_topics": ([(10, 7, 0.9)], "document_id long, topic_id long, confidence_level double"),
+        "documents_categories": ([(10, 9, 0.8)], "document_id long, category_id long, confidence_level double"),
+        "page_views": ([("a", 10)], "uuid string, document_id long")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state = click_model.ftrl_batch_update(spark, str(tmp_path))
+        plan = state._jdf.queryExecution().executedPlan().toString()
+        # The bias meets three rows, each with a probability of one half and one of them clicked.
+        assert state_dict(state)[0] == pytest.approx((0.5, 0.75))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(display_id#\d+L?, \d+", plan)
+    assert not re.search(r"hashpartitioning\(display_id#\d+L?, ad_id", plan)
