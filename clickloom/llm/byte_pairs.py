@@ -18,7 +18,7 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise, product
 
@@ -34,8 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 #: Most pieces whose tokens are kept in a table.
 COMMON_PIECES = 1 << 19
-#: Texts that are split at once.
-_ROWS = 2000
+#: Texts that are handled at once. A batch of long texts would take hundreds of MB of every worker.
+_ROWS = 500
 #: A space between two others is part of a longer run, which only the pattern cuts right.
 _WIDE = re.compile(r"\s \s|\s \Z")
 _NONE = b"\xff" * 3
@@ -165,6 +165,17 @@ class PieceTable:
         return pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _slices(column: pa.Array) -> Iterator[pa.Array]:
+    """The rows of the column, a few at a time."""
+    for row in range(0, len(column), _ROWS):
+        yield column.slice(row, _ROWS)
+
+
+def _binary(parts: Iterator[Iterator[bytes]]) -> pa.Array:
+    """One column of the values of all parts, of which a single part at a time is held as objects."""
+    return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(part, pa.binary()) for part in parts)])
+
+
 def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` with these starts and sizes, one after the other."""
     ends = np.cumsum(sizes)
@@ -229,31 +240,32 @@ def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks
             pa.array(word_bounds, pa.int32()), pa.array(map(unfolded, left), pa.binary()))], ["ids", "words"])
 
     @F.arrow_udf("struct<ids:binary,words:array<binary>>")
-    def split(column: pa.Array) -> pa.Array:
+    def split(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Token ids of known words; -1 - n stands for the text's n-th other word, which is given unfolded."""
-        texts = pc.fill_null(column, "")
-        return pa.concat_arrays([split_rows(texts.slice(row, _ROWS)) for row in range(0, max(len(texts), 1), _ROWS)])
+        for column in columns:
+            for texts in _slices(column):
+                yield split_rows(pc.fill_null(texts, ""))
+
+    def filled(data: bytes, words: list[bytes]) -> bytes:
+        if not words:
+            return data
+        tokens = np.zeros((sum(map(len, words)) // 3, 4), np.uint8)
+        tokens[:, 2::-1] = np.frombuffer(b"".join(words), np.uint8).reshape(-1, 3)
+        tokens = tokens.view("<i4").ravel()
+        sizes = np.array([len(word) // 3 for word in words])
+        places = np.frombuffer(data, "<i4")
+        other = np.flatnonzero(places < 0)
+        which = -1 - places[other]
+        lengths = np.ones(len(places), np.int64)
+        lengths[other] = many = sizes[which]
+        longer = np.repeat(places, lengths)
+        inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        longer[longer < 0] = tokens[np.repeat((np.cumsum(sizes) - sizes)[which], many) + inner]
+        return longer.tobytes()
 
     @F.arrow_udf("binary")
     def fill(ids: pa.Array, others: pa.Array) -> pa.Array:
-        filled = []
-        for data, words in zip(ids.to_pylist(), others.to_pylist()):
-            if words:
-                tokens = np.zeros((sum(map(len, words)) // 3, 4), np.uint8)
-                tokens[:, 2::-1] = np.frombuffer(b"".join(words), np.uint8).reshape(-1, 3)
-                tokens = tokens.view("<i4").ravel()
-                sizes = np.array([len(word) // 3 for word in words])
-                places = np.frombuffer(data, "<i4")
-                other = np.flatnonzero(places < 0)
-                which = -1 - places[other]
-                lengths = np.ones(len(places), np.int64)
-                lengths[other] = many = sizes[which]
-                longer = np.repeat(places, lengths)
-                inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                longer[longer < 0] = tokens[np.repeat((np.cumsum(sizes) - sizes)[which], many) + inner]
-                data = longer.tobytes()
-            filled.append(data)
-        return pa.array(filled, pa.binary())
+        return _binary(map(filled, data.to_pylist(), words.to_pylist()) for data, words in zip(_slices(ids), _slices(others)))
 
     parts = docs.withColumn(out, split(F.col(text)))
     parts = parts.withColumn(out, F.struct(F.col(out)["ids"].alias("ids"),
@@ -304,6 +316,6 @@ def decode(tokens: str | Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
-        return pa.array(map(text, column.to_pylist()), pa.binary())
+        return _binary(map(text, ids.to_pylist()) for ids in _slices(column))
 
     return joined(tokens)

@@ -112,6 +112,20 @@ def test_a_task_holds_no_object_for_each_common_piece():
     assert table.find(pa.array(["piece7", "other", None, "piece0"])).tolist() == [7, -1, -1, 0]
 
 
+def test_decoding_holds_few_texts_as_objects(monkeypatch):
+    monkeypatch.setattr(byte_pairs.F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    decoded = byte_pairs.decode("tokens", byte_pairs.Vocabulary([b"long piece"]))
+    ids = pa.array([bytes(4000)] * 5000, pa.binary())
+    tracemalloc.start()
+    try:
+        texts = decoded(ids)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(texts) == 5000 and texts[4999].as_py() == b"long piece" * 1000
+    assert most < texts.nbytes / 4
+
+
 def test_no_documents_have_no_tokens(spark):
     vocabulary = ranks()
     encoded = byte_pairs.encode(spark.createDataFrame([], "text string"), vocabulary)
