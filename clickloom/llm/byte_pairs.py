@@ -34,8 +34,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 #: Most pieces whose tokens are kept in a table.
 COMMON_PIECES = 1 << 19
-#: Texts that are handled at once. A batch of long texts would take hundreds of MB of every worker.
-_ROWS = 500
+#: Texts that are split at once. Each time, the table of common pieces is indexed anew.
+_ROWS = 2000
+#: Texts that are held as objects at once.
+_OBJECTS = 500
 #: A space between two others is part of a longer run, which only the pattern cuts right.
 _WIDE = re.compile(r"\s \s|\s \Z")
 _NONE = b"\xff" * 3
@@ -165,10 +167,10 @@ class PieceTable:
         return pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _slices(column: pa.Array) -> Iterator[pa.Array]:
+def _slices(column: pa.Array, rows: int = _OBJECTS) -> Iterator[pa.Array]:
     """The rows of the column, a few at a time."""
-    for row in range(0, len(column), _ROWS):
-        yield column.slice(row, _ROWS)
+    for row in range(0, len(column), rows):
+        yield column.slice(row, rows)
 
 
 def _binary(parts: Iterator[Iterator[bytes]]) -> pa.Array:
@@ -243,7 +245,7 @@ def _encoded(docs: DataFrame, text: str, out: str, vocabulary: Vocabulary, ranks
     def split(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Token ids of known words; -1 - n stands for the text's n-th other word, which is given unfolded."""
         for column in columns:
-            for texts in _slices(column):
+            for texts in _slices(column, _ROWS):
                 yield split_rows(pc.fill_null(texts, ""))
 
     def filled(data: bytes, words: list[bytes]) -> bytes:
